@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmart.operators import reports
+from gridmart.operators import audits, checks, reports
 from gridmart.plans.mart import KpiMart
 
 
@@ -136,3 +136,91 @@ def report_trend(spark: SparkSession, data_dir: str,
 def report_losses_collection(spark: SparkSession, data_dir: str,
                              company: str = reports.DEFAULT_COMPANY) -> DataFrame:
     return reports.report_losses_collection(_mart(spark, data_dir).kpi_monthly_company, company)
+
+
+# ------------------------------------------------------------ audits
+def _audit_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return _mart(spark, data_dir).mart_tables()
+
+
+def audit_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.audit_unique(_audit_tables(spark, data_dir))
+
+
+def audit_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.audit_not_null(_audit_tables(spark, data_dir))
+
+
+def audit_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _mart(spark, data_dir)
+    return audits.audit_domain(m.dim_company, m.dim_feeder)
+
+
+def audit_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.audit_foreign_key(_audit_tables(spark, data_dir))
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _mart(spark, data_dir)
+    return audits.table_row_counts({
+        "companies": m.dim_company,
+        "feeders": m.dim_feeder,
+        "scada_raw": m.raw.scada_events,
+        "oms_raw": m.raw.oms_reports,
+        "monthly_kpis": m.kpi_monthly_company,
+        "benchmark": m.company_benchmark,
+    })
+
+
+# ------------------------------------------------------------ data checks
+def duplicate_event_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _mart(spark, data_dir)
+    return checks.duplicate_event_check(m.raw.scada_events, m.raw.oms_reports)
+
+
+def customer_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _mart(spark, data_dir)
+    return checks.customer_count_check(m.oms_validated, m.dim_feeder)
+
+
+def energy_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.energy_balance_check(_mart(spark, data_dir).raw.energy_balance)
+
+
+def commercial_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _mart(spark, data_dir)
+    return checks.commercial_feed_validation(m.raw.billing_collection, m.raw.meter_quality)
+
+
+def oms_scada_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _mart(spark, data_dir)
+    return checks.oms_scada_reconciliation(m.raw.scada_events, m.raw.oms_reports,
+                                           m.scada_validated, m.oms_validated)
+
+
+def late_arrivals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _mart(spark, data_dir)
+    return checks.late_arrivals_by_month(m.scada_validated, m.oms_validated)
+
+
+def validation_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _mart(spark, data_dir)
+    return checks.validation_flag_counts(m.scada_validated, m.oms_validated)
+
+
+def feeder_month_spine(spark: SparkSession, data_dir: str, start_month: str = "2025-01",
+                       end_month: str = "2025-12") -> DataFrame:
+    return checks.feeder_month_spine(_mart(spark, data_dir).dim_feeder, start_month, end_month)
+
+
+def monthly_feed_gaps(spark: SparkSession, data_dir: str, start_month: str = "2025-01",
+                      end_month: str = "2025-12") -> DataFrame:
+    m = _mart(spark, data_dir)
+    return checks.monthly_feed_gaps(m.dim_feeder, m.raw.energy_balance, m.raw.billing_collection,
+                                    m.raw.meter_quality, start_month, end_month)
+
+
+def sample_scada_events(spark: SparkSession, data_dir: str, fraction: float = 0.72,
+                        seed: int = 7) -> DataFrame:
+    return checks.sample_by_id(_mart(spark, data_dir).raw.scada_events, "scada_event_id",
+                               fraction, seed)
