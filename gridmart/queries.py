@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmart.operators import audits, checks, reports
+from gridmart.plans import batch, exports, refresh
 from gridmart.plans.mart import KpiMart
+from gridmart.session import fresh_dir
 
 
 def _mart(spark: SparkSession, data_dir: str) -> KpiMart:
@@ -224,3 +226,33 @@ def sample_scada_events(spark: SparkSession, data_dir: str, fraction: float = 0.
                         seed: int = 7) -> DataFrame:
     return checks.sample_by_id(_mart(spark, data_dir).raw.scada_events, "scada_event_id",
                                fraction, seed)
+
+
+# ------------------------------------------------------------ jobs that write
+def kpi_mart_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the six derived tables (under ``out_dir``) and return their row counts."""
+    return batch.kpi_mart_build(spark, data_dir, out_dir or fresh_dir(spark, "kpi_mart_build"))
+
+
+def derived_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the six derived tables as headed CSV and verify they read back unchanged."""
+    out = out_dir or fresh_dir(spark, "derived_csv_export")
+    written = batch.write_derived_tables(spark, data_dir, f"{out}/parquet")
+    return exports.export_csv_tables(spark, written, f"{out}/csv")
+
+
+def report_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The league table as JSON records for the reporting service."""
+    return exports.report_json(report_benchmark(spark, data_dir))
+
+
+def mart_partitioned_write(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the KPI mart partitioned by month and return it as read back."""
+    target = path or fresh_dir(spark, "mart_partitioned_write")
+    exports.write_partitioned_mart(kpi_monthly_company(spark, data_dir), target)
+    return exports.read_partitioned_mart(spark, target)
+
+
+def mart_refresh(spark: SparkSession, data_dir: str, mart_root: str | None = None) -> DataFrame:
+    """Audit and publish the fourteen-table mart as one version; row counts when published."""
+    return refresh.mart_refresh(spark, data_dir, mart_root or fresh_dir(spark, "mart"))

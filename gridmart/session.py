@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -33,15 +35,18 @@ def build_session(master: str | None = None, app_name: str = "gridmart",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs write intermediate tables and streaming progress below it. A
-    machine-local temporary folder would be lost with its executor, so the
-    setting is required.
+    Jobs write intermediate tables and streaming progress below it, so it
+    must be reachable from every executor; a machine-local folder would be
+    lost with its executor. Only a local-mode session without the setting
+    gets a fresh temporary folder of its own.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        path = tempfile.mkdtemp(prefix="gridmart-checkpoints-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path.rstrip("/")
 
 

@@ -1,8 +1,10 @@
 """Raw feed access with declared schemas.
 
 Raw feeds are Parquet datasets named after the feed (``<dir>/<feed>.parquet``).
-They are read with their declared schema, never inferred, so a feed whose
-columns drift fails loudly at the scan instead of silently changing types.
+Columns bind by name after trimming and lower-casing the stored names, so
+header case, padding and column order do not matter; each column is then
+cast to its declared type. A feed missing a declared column fails loudly
+instead of silently yielding NULLs.
 """
 
 from __future__ import annotations
@@ -11,14 +13,33 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridmart.schemas import RAW_TABLES
 
 
+def standardize_columns(df: DataFrame) -> DataFrame:
+    """Trim and lower-case column names (not values), so headers bind by name."""
+    return df.toDF(*[c.strip().lower() for c in df.columns])
+
+
+def bind_to_schema(df: DataFrame, schema: StructType, what: str = "input") -> DataFrame:
+    """Select the declared columns by (standardised) name and cast them to their types."""
+    df = standardize_columns(df)
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"{what} lacks declared columns: {missing}")
+    return df.select([
+        (F.col(f.name) if df.schema[f.name].dataType == f.dataType
+         else F.col(f.name).cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ])
+
+
 def read_raw(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """One raw feed as delivered (source column names, text fields unparsed)."""
-    schema = RAW_TABLES[feed]
-    return spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{feed}.parquet")
+    path = f"{data_dir.rstrip('/')}/{feed}.parquet"
+    return bind_to_schema(spark.read.parquet(path), RAW_TABLES[feed], feed)
 
 
 def conform(raw: DataFrame) -> DataFrame:
@@ -29,11 +50,6 @@ def conform(raw: DataFrame) -> DataFrame:
     return raw.withColumnRenamed("company", "company_name") if "company" in raw.columns else raw
 
 
-def standardize_columns(df: DataFrame) -> DataFrame:
-    """Trim and lower-case column names (not values), so headers bind by name."""
-    return df.toDF(*[c.strip().lower() for c in df.columns])
-
-
 @dataclass(frozen=True)
 class RawFeeds:
     """The seven raw feeds of one load, each a lazy DataFrame with source names."""
@@ -52,15 +68,3 @@ class RawFeeds:
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in RAW_TABLES}
-
-
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    """An empty DataFrame with the given schema."""
-    return spark.createDataFrame([], schema)
-
-
-def tagged_count(df: DataFrame, name: str, count_col: str = "row_count") -> DataFrame:
-    """``(table_name, <count_col>)`` for one table, as a one-row DataFrame."""
-    return df.agg(F.count(F.lit(1)).alias(count_col)).select(
-        F.lit(name).alias("table_name"), F.col(count_col)
-    )
