@@ -19,6 +19,19 @@ def dim_feeder(feeder_master: DataFrame) -> DataFrame:
     return conform(feeder_master).select(*DIM_FEEDER.fieldNames()).distinct()
 
 
+LOOKUP_COLUMNS = ("feeder_id", "company_name", "region_type", "connected_customers")
+
+
+def feeder_lookup(feeder_master: DataFrame) -> DataFrame:
+    """The feeder dimension narrowed to the columns that joins and the customer base use.
+
+    Repeated master rows of one feeder are exact copies, so de-duplicating
+    the narrow projection gives the same rows as projecting the full
+    dimension, while the scan reads four columns instead of nine.
+    """
+    return conform(feeder_master).select(*LOOKUP_COLUMNS).distinct()
+
+
 def dim_company(feeder_master: DataFrame) -> DataFrame:
     """Company dimension: distinct (company_name, region_type), numbered from 1 by name.
 

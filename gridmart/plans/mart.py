@@ -34,13 +34,17 @@ class KpiMart:
     def dim_feeder(self) -> DataFrame:
         return dimensions.dim_feeder(self.raw.feeder_master)
 
+    @cached_property
+    def feeder_lookup(self) -> DataFrame:
+        return dimensions.feeder_lookup(self.raw.feeder_master)
+
     @cached_property
     def dim_company(self) -> DataFrame:
         return dimensions.dim_company(self.raw.feeder_master)
 
     @cached_property
     def customer_base(self) -> DataFrame:
-        return dimensions.customer_base(self.dim_feeder)
+        return dimensions.customer_base(self.feeder_lookup)
 
     # validated events
     @cached_property
@@ -62,18 +66,18 @@ class KpiMart:
     # facts
     @cached_property
     def fact_monthly_outages(self) -> DataFrame:
-        return facts.fact_monthly_outages(self.oms_validated, self.dim_feeder, self.customer_base)
+        return facts.fact_monthly_outages(self.oms_validated, self.feeder_lookup, self.customer_base)
 
     @cached_property
     def fact_monthly_commercial(self) -> DataFrame:
         return facts.fact_monthly_commercial(
             self.raw.energy_balance, self.raw.billing_collection, self.raw.meter_quality,
-            self.dim_feeder,
+            self.feeder_lookup,
         )
 
     @cached_property
     def feeder_monthly_outages(self) -> DataFrame:
-        return facts.feeder_monthly_outages(self.oms_validated, self.dim_feeder)
+        return facts.feeder_monthly_outages(self.oms_validated, self.feeder_lookup)
 
     @cached_property
     def reliability_indices(self) -> DataFrame:

@@ -182,7 +182,7 @@ def duplicate_event_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _mart(spark, data_dir)
-    return checks.customer_count_check(m.oms_validated, m.dim_feeder)
+    return checks.customer_count_check(m.oms_validated, m.feeder_lookup)
 
 
 def energy_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,13 +212,13 @@ def validation_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feeder_month_spine(spark: SparkSession, data_dir: str, start_month: str = "2025-01",
                        end_month: str = "2025-12") -> DataFrame:
-    return checks.feeder_month_spine(_mart(spark, data_dir).dim_feeder, start_month, end_month)
+    return checks.feeder_month_spine(_mart(spark, data_dir).feeder_lookup, start_month, end_month)
 
 
 def monthly_feed_gaps(spark: SparkSession, data_dir: str, start_month: str = "2025-01",
                       end_month: str = "2025-12") -> DataFrame:
     m = _mart(spark, data_dir)
-    return checks.monthly_feed_gaps(m.dim_feeder, m.raw.energy_balance, m.raw.billing_collection,
+    return checks.monthly_feed_gaps(m.feeder_lookup, m.raw.energy_balance, m.raw.billing_collection,
                                     m.raw.meter_quality, start_month, end_month)
 
 
