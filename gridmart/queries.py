@@ -256,3 +256,8 @@ def mart_partitioned_write(spark: SparkSession, data_dir: str, path: str | None
 def mart_refresh(spark: SparkSession, data_dir: str, mart_root: str | None = None) -> DataFrame:
     """Audit and publish the fourteen-table mart as one version; row counts when published."""
     return refresh.mart_refresh(spark, data_dir, mart_root or fresh_dir(spark, "mart"))
+
+
+def worst_feeders(spark: SparkSession, data_dir: str, top_n: int = 5) -> DataFrame:
+    """Per company and month, the feeders with the highest feeder-level SAIDI."""
+    return reports.worst_feeders(_mart(spark, data_dir).feeder_monthly_outages, top_n)
