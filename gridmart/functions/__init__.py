@@ -5,6 +5,7 @@ from gridmart.functions.expressions import (
     first_match,
     mean_of_present,
     month_of,
+    month_of_text,
     parse_date,
     parse_number,
     parse_timestamp,
@@ -17,6 +18,7 @@ __all__ = [
     "first_match",
     "mean_of_present",
     "month_of",
+    "month_of_text",
     "parse_date",
     "parse_number",
     "parse_timestamp",

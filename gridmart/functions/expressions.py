@@ -48,6 +48,15 @@ def month_of(c: str | Column) -> Column:
     return F.date_format(_col(c), "yyyy-MM")
 
 
+def month_of_text(text: str | Column, parsed: Column) -> Column:
+    """``yyyy-MM`` of a date or timestamp text that parsed, NULL when it did not.
+
+    The accepted text forms start with ``yyyy-MM``, so the month is the first
+    seven characters of the trimmed text: no date formatting per row.
+    """
+    return F.when(parsed.isNotNull(), F.substring(F.trim(_col(text)), 1, 7))
+
+
 def first_match(rules: Sequence[tuple[Column, str]], default: str) -> Column:
     """Label of the first rule whose condition is true, else ``default``.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmart.functions import first_match, month_of, parse_date, parse_number, parse_timestamp
+from gridmart.functions import first_match, month_of_text, parse_date, parse_number, parse_timestamp
 from gridmart.rules import DEFAULT_RULES, VALID, MartRules
 from gridmart.schemas import OMS_REPORTS_VALIDATED, SCADA_EVENTS_VALIDATED
 from gridmart.sources.tables import conform
@@ -54,12 +54,14 @@ def validate_scada(scada_events: DataFrame, rules: MartRules = DEFAULT_RULES) ->
     start = parse_timestamp("event_start")
     end = parse_timestamp("event_end")
     duration = parse_number("duration_min")
-    parsed = df.withColumns({"event_start": start, "event_end": end, "duration_min": duration})
-    labelled = parsed.withColumns({
-        "validation_flag": scada_flag(F.col("event_start"), F.col("event_end"),
-                                      F.col("duration_min"), rules),
-        "month": month_of("event_start"),
+    parsed = df.withColumns({
+        "event_start": start, "event_end": end, "duration_min": duration,
+        "month": month_of_text("event_start", start),
     })
+    labelled = parsed.withColumn(
+        "validation_flag",
+        scada_flag(F.col("event_start"), F.col("event_end"), F.col("duration_min"), rules),
+    )
     return labelled.select(*SCADA_EVENTS_VALIDATED.fieldNames())
 
 
@@ -70,15 +72,16 @@ def validate_oms(oms_reports: DataFrame, rules: MartRules = DEFAULT_RULES) -> Da
     rules see the parsed value.
     """
     df = conform(oms_reports)
+    outage_date = parse_date("outage_date")
     parsed = df.withColumns({
-        "outage_date": parse_date("outage_date"),
+        "outage_date": outage_date,
         "_customers": parse_number("customers_interrupted"),
         "reported_duration_min": parse_number("reported_duration_min"),
+        "month": month_of_text("outage_date", outage_date),
     })
     labelled = parsed.withColumns({
         "validation_flag": oms_flag(F.col("outage_date"), F.col("_customers"),
                                     F.col("reported_duration_min"), rules),
-        "month": month_of("outage_date"),
         "customers_interrupted": F.col("_customers").try_cast("bigint"),
     })
     return labelled.select(*OMS_REPORTS_VALIDATED.fieldNames())

@@ -26,8 +26,9 @@ class KpiMart:
     rules: MartRules = field(default=DEFAULT_RULES)
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, rules: MartRules = DEFAULT_RULES) -> "KpiMart":
-        return cls(RawFeeds.load(spark, data_dir), rules)
+    def load(cls, spark: SparkSession, data_dir: str, rules: MartRules = DEFAULT_RULES,
+             bind_headers: bool = False) -> "KpiMart":
+        return cls(RawFeeds.load(spark, data_dir, bind_headers), rules)
 
     # dimensions
     @cached_property

@@ -36,10 +36,18 @@ def bind_to_schema(df: DataFrame, schema: StructType, what: str = "input") -> Da
     ])
 
 
-def read_raw(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """One raw feed as delivered (source column names, text fields unparsed)."""
+def read_raw(spark: SparkSession, data_dir: str, feed: str, bind_headers: bool = False) -> DataFrame:
+    """One raw feed as delivered (source column names, text fields unparsed).
+
+    By default the declared schema is handed to the Parquet reader, which
+    matches stored columns by name (ignoring case) without opening file
+    footers. With ``bind_headers`` the stored names are read first and bound
+    after trimming and lower-casing, for feeds whose headers may be padded.
+    """
     path = f"{data_dir.rstrip('/')}/{feed}.parquet"
-    return bind_to_schema(spark.read.parquet(path), RAW_TABLES[feed], feed)
+    if bind_headers:
+        return bind_to_schema(spark.read.parquet(path), RAW_TABLES[feed], feed)
+    return spark.read.schema(RAW_TABLES[feed]).parquet(path)
 
 
 def conform(raw: DataFrame) -> DataFrame:
@@ -63,8 +71,8 @@ class RawFeeds:
     meter_quality: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> "RawFeeds":
-        return cls(**{name: read_raw(spark, data_dir, name) for name in RAW_TABLES})
+    def load(cls, spark: SparkSession, data_dir: str, bind_headers: bool = False) -> "RawFeeds":
+        return cls(**{name: read_raw(spark, data_dir, name, bind_headers) for name in RAW_TABLES})
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in RAW_TABLES}
