@@ -104,6 +104,30 @@ def management_flag(score: Column, saidi_hours: Column, total_loss: Column,
     )
 
 
+PAIR_KEYS = ("month", "company_name", "region_type", "total_customers")
+
+
+def pair_facts(outage_fact: DataFrame, commercial_fact: DataFrame) -> DataFrame:
+    """Full outer pairing of the two facts on month, company, region and total customers.
+
+    Each fact has exactly one row per key and no key part is ever NULL (the
+    facts drop NULL groups and default customer totals to 0), so stacking
+    both sides and grouping by the key pairs them exactly like a full outer
+    join. Unlike a join on coalesced keys, a filter on company or month then
+    flows through the grouping into both facts, down to the scans.
+    """
+    keys = list(PAIR_KEYS)
+    o_cols = [f for f in outage_fact.schema.fields if f.name not in keys]
+    c_cols = [f for f in commercial_fact.schema.fields if f.name not in keys]
+
+    def blank(fields):
+        return [F.lit(None).cast(f.dataType).alias(f.name) for f in fields]
+
+    stacked = outage_fact.select(*keys, *[f.name for f in o_cols], *blank(c_cols)).unionByName(
+        commercial_fact.select(*keys, *blank(o_cols), *[f.name for f in c_cols]))
+    return stacked.groupBy(*keys).agg(*[F.max(f.name).alias(f.name) for f in o_cols + c_cols])
+
+
 def kpi_monthly_company(outage_fact: DataFrame, commercial_fact: DataFrame,
                         scada_valid: DataFrame, oms_valid: DataFrame,
                         rules: MartRules = DEFAULT_RULES) -> DataFrame:
@@ -117,8 +141,7 @@ def kpi_monthly_company(outage_fact: DataFrame, commercial_fact: DataFrame,
 
     All inputs have company x month cardinality, so every join here is small.
     """
-    keys = ["month", "company_name", "region_type", "total_customers"]
-    kpi = outage_fact.join(commercial_fact, keys, "full")
+    kpi = pair_facts(outage_fact, commercial_fact)
     kpi = (
         kpi.join(scada_valid.select("month", "company_name", "scada_validity_pct"),
                  ["month", "company_name"], "left")
