@@ -261,3 +261,21 @@ def mart_refresh(spark: SparkSession, data_dir: str, mart_root: str | None = Non
 def worst_feeders(spark: SparkSession, data_dir: str, top_n: int = 5) -> DataFrame:
     """Per company and month, the feeders with the highest feeder-level SAIDI."""
     return reports.worst_feeders(_mart(spark, data_dir).feeder_monthly_outages, top_n)
+
+
+# ------------------------------------------------------------ SQL over the views
+COMPANY_KPIS_SQL = (
+    "SELECT * FROM vw_company_monthly_kpis WHERE company_name = ? ORDER BY month, region_type"
+)
+
+
+def sql_query(spark: SparkSession, data_dir: str, sql: str = COMPANY_KPIS_SQL,
+              args: list | None = None) -> DataFrame:
+    """Register the three reporting views over the mart and run parameterised SQL on them.
+
+    The default is the dashboard's per-company KPI query with the company as
+    its positional parameter.
+    """
+    m = _mart(spark, data_dir)
+    reports.register_views(m.kpi_monthly_company, m.company_benchmark)
+    return reports.sql_query(spark, sql, [reports.DEFAULT_COMPANY] if args is None else args)

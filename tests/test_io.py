@@ -83,3 +83,14 @@ def test_append_binds_by_name_and_rejects_whole_batches(spark, sf0001):
     table = read_table(spark, path, schema)
     assert table.count() == 2 * raw.count()
     assert table.exceptAll(raw.unionByName(raw)).count() == 0
+
+
+def test_sql_query_over_views_matches_report(spark, sf0001):
+    from gridmart import queries
+    via_sql = queries.sql_query(spark, sf0001)
+    direct = queries.report_company_kpis(spark, sf0001)
+    assert via_sql.columns == direct.columns
+    assert via_sql.exceptAll(direct).count() == 0 and direct.exceptAll(via_sql).count() == 0
+    named = queries.sql_query(spark, sf0001, "SELECT count(*) AS n FROM vw_company_benchmark "
+                              "WHERE overall_rank <= :top", {"top": 3})
+    assert named.first()["n"] >= 3
