@@ -9,6 +9,9 @@ The maintained tables are published as numbered versions (one per
 micro-batch, numbered by batch id) through :class:`VersionedFolder`. A
 micro-batch replayed after a failure rewrites its own version with the same
 content, so results are exactly-once without a transactional table format.
+Each running query keeps the newest ``retain`` versions it published and
+withdraws older ones it published itself, so a long-running stream does not
+accumulate folders.
 """
 
 from __future__ import annotations
@@ -30,6 +33,24 @@ from gridmart.schemas import (
     OMS_REPORTS_VALIDATED,
 )
 from gridmart.sources.storage import VersionedFolder
+
+RETAIN_VERSIONS = 3
+
+
+class _Publisher:
+    """Publishes one version per micro-batch and withdraws its own older versions."""
+
+    def __init__(self, store: VersionedFolder, retain: int):
+        self.store = store
+        self.retain = max(int(retain), 1)
+        self.published: list[str] = []
+
+    def commit(self, version: str) -> None:
+        self.store.commit(version)
+        if version not in self.published:
+            self.published.append(version)
+        while len(self.published) > self.retain:
+            self.store.retire(self.published.pop(0))
 from gridmart.sources.tables import RawFeeds
 
 
@@ -91,7 +112,8 @@ def _write_static(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 def start_outage_fact_stream(spark: SparkSession, landing: str, feeder_master: DataFrame,
                              root: str, checkpoint: str, rules: MartRules = DEFAULT_RULES,
                              available_now: bool = True, interval: str = "1 minute",
-                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+                             max_files_per_trigger: int | None = None,
+                             retain: int = RETAIN_VERSIONS) -> StreamingQuery:
     """Keep the monthly outage fact current as OMS reports land.
 
     Valid reports are matched to the static feeder dimension (a stream-static
@@ -114,12 +136,13 @@ def start_outage_fact_stream(spark: SparkSession, landing: str, feeder_master: D
         F.sum("complaints_count").alias("complaints_count"),
     )
     store = VersionedFolder(spark, root)
+    publisher = _Publisher(store, retain)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         fact = _outage_fact_from_sums(batch, base)
         version = f"{batch_id:020d}"
         fact.write.mode("overwrite").parquet(store.path(version, "fact_monthly_outages"))
-        store.commit(version)
+        publisher.commit(version)
 
     writer = (sums.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -222,7 +245,8 @@ def start_kpi_mart_stream(spark: SparkSession, scada_landing: str, oms_landing:
                           static: RawFeeds, root: str, checkpoint: str,
                           rules: MartRules = DEFAULT_RULES, available_now: bool = True,
                           interval: str = "1 minute",
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None,
+                          retain: int = RETAIN_VERSIONS) -> StreamingQuery:
     """Keep the KPI mart and the company ranking current as events and reports land.
 
     Both streams feed one stateful aggregation keyed by (kind, month,
@@ -253,6 +277,7 @@ def start_kpi_mart_stream(spark: SparkSession, scada_landing: str, oms_landing:
         F.sum("complaints").alias("complaints"),
     )
     store = VersionedFolder(spark, root)
+    publisher = _Publisher(store, retain)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         state = batch.persist()
@@ -262,7 +287,7 @@ def start_kpi_mart_stream(spark: SparkSession, scada_landing: str, oms_landing:
             kpi.write.mode("overwrite").parquet(store.path(version, "kpi_monthly_company"))
             bench.write.mode("overwrite").parquet(
                 store.path(version, "benchmark_distribution_companies"))
-            store.commit(version)
+            publisher.commit(version)
         finally:
             state.unpersist()
 

@@ -87,3 +87,16 @@ def test_kpi_mart_stream_matches_batch_mart_and_ranking(spark, sf0001, work):
     mart = KpiMart.load(spark, sf0001)
     same(kpi, mart.kpi_monthly_company)
     same(bench, mart.company_benchmark)
+
+
+def test_live_fact_keeps_only_its_newest_versions(spark, sf0001, work):
+    from gridmart.sources.storage import VersionedFolder
+    landing, root, ckpt = f"{work}/landing", f"{work}/fact", f"{work}/ckpt"
+    land(spark, sf0001, "oms_reports", landing, True)
+    land(spark, sf0001, "oms_reports", landing, False)
+    jobs.start_outage_fact_stream(spark, landing, read_raw(spark, sf0001, "feeder_master"), root,
+                                  ckpt, max_files_per_trigger=1, retain=2).awaitTermination()
+    store = VersionedFolder(spark, root)
+    assert len(store.committed()) == 2
+    same(jobs.read_current(spark, root, "fact_monthly_outages", FACT_MONTHLY_OUTAGES),
+         KpiMart.load(spark, sf0001).fact_monthly_outages)
