@@ -42,13 +42,17 @@ class MartAuditError(RuntimeError):
         super().__init__(f"{total} audit violation(s); mart not published. First ones:\n{lines}")
 
 
-def run_audits(tables: dict[str, DataFrame]) -> DataFrame:
-    """All four audits over the given mart tables, as one violations DataFrame."""
+def run_audits(tables: dict[str, DataFrame], mirrors: dict[str, str] | None = None) -> DataFrame:
+    """All four audits over the given mart tables, as one violations DataFrame.
+
+    ``mirrors`` names tables that are row-for-row projections of another
+    (see :data:`gridmart.operators.audits.VALIDATED_MIRRORS`).
+    """
     return reduce(DataFrame.unionByName, [
-        audits.audit_unique(tables),
-        audits.audit_not_null(tables),
+        audits.audit_unique(tables, mirrors),
+        audits.audit_not_null(tables, mirrors),
         audits.audit_domain(tables["dim_company"], tables["dim_feeder"]),
-        audits.audit_foreign_key(tables),
+        audits.audit_foreign_key(tables, mirrors),
     ])
 
 
@@ -88,7 +92,7 @@ def mart_refresh(spark: SparkSession, data_dir: str, mart_root: str,
     row counts of the main tables of the newly published version.
     """
     tables = conform_tables(KpiMart.load(spark, data_dir, rules))
-    violations = run_audits(tables)
+    violations = run_audits(tables, audits.VALIDATED_MIRRORS)
     sample = violations.limit(max_reported).collect()
     if sample:
         total = violations.count()

@@ -146,11 +146,11 @@ def _audit_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def audit_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.audit_unique(_audit_tables(spark, data_dir))
+    return audits.audit_unique(_audit_tables(spark, data_dir), audits.VALIDATED_MIRRORS)
 
 
 def audit_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.audit_not_null(_audit_tables(spark, data_dir))
+    return audits.audit_not_null(_audit_tables(spark, data_dir), audits.VALIDATED_MIRRORS)
 
 
 def audit_domain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,7 @@ def audit_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.audit_foreign_key(_audit_tables(spark, data_dir))
+    return audits.audit_foreign_key(_audit_tables(spark, data_dir), audits.VALIDATED_MIRRORS)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
