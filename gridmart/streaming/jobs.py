@@ -109,6 +109,22 @@ def _write_static(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Largest static feeder lookup (in rows) that streaming joins broadcast.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def _broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark a static table for broadcast when its counted size is under ``max_rows``.
+
+    Adaptive execution (and its skew handling) is not available inside
+    micro-batches, so a sort-merge join against a feeder carrying a large
+    share of the events would put that feeder in one task. The static table
+    is counted once when the stream starts, so the broadcast rests on a
+    measured bound; above it the planner's own choice stands.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def start_outage_fact_stream(spark: SparkSession, landing: str, feeder_master: DataFrame,
                              root: str, checkpoint: str, rules: MartRules = DEFAULT_RULES,
                              available_now: bool = True, interval: str = "1 minute",
@@ -123,10 +139,10 @@ def start_outage_fact_stream(spark: SparkSession, landing: str, feeder_master: D
     """
     feeders = _write_static(spark, dimensions.dim_feeder(feeder_master), f"{root}/static/dim_feeder")
     base = _write_static(spark, dimensions.customer_base(feeders), f"{root}/static/customer_base")
+    lookup = _broadcast_if_small(feeders.select("feeder_id", "company_name", "region_type"))
     reports = validation.validate_oms(read_landing(spark, landing, OMS_REPORTS, max_files_per_trigger), rules)
     valid = reports.where(F.col("validation_flag") == VALID)
-    matched = valid.join(feeders.select("feeder_id", "company_name", "region_type"),
-                         ["feeder_id", "company_name"], "inner")
+    matched = valid.join(lookup, ["feeder_id", "company_name"], "inner")
     sums = matched.groupBy("month", "company_name", "region_type").agg(
         F.count("oms_report_id").alias("outage_events"),
         F.sum("customers_interrupted").alias("interrupted_customers"),
@@ -184,10 +200,12 @@ def _scada_contributions(scada: DataFrame) -> DataFrame:
     )
 
 
-def _oms_contributions(oms: DataFrame, feeders: DataFrame) -> DataFrame:
-    """Each report contributes to OMS validity and, when valid and matched, to the outage fact."""
-    matched = oms.join(feeders.select("feeder_id", "company_name", "region_type"),
-                       ["feeder_id", "company_name"], "left")
+def _oms_contributions(oms: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each report contributes to OMS validity and, when valid and matched, to the outage fact.
+
+    ``lookup`` holds feeder_id, company_name and region_type.
+    """
+    matched = oms.join(lookup, ["feeder_id", "company_name"], "left")
     validity = F.struct(
         F.lit("oms_validity").alias("kind"),
         F.lit(None).cast("string").alias("region_type"),
@@ -269,7 +287,8 @@ def start_kpi_mart_stream(spark: SparkSession, scada_landing: str, oms_landing:
         read_landing(spark, scada_landing, SCADA_EVENTS, max_files_per_trigger), rules)
     oms = validation.validate_oms(
         read_landing(spark, oms_landing, OMS_REPORTS, max_files_per_trigger), rules)
-    contributions = _scada_contributions(scada).unionByName(_oms_contributions(oms, feeders))
+    lookup = _broadcast_if_small(feeders.select("feeder_id", "company_name", "region_type"))
+    contributions = _scada_contributions(scada).unionByName(_oms_contributions(oms, lookup))
     sums = contributions.groupBy("kind", "month", "company_name", "region_type").agg(
         F.sum("records").alias("records"), F.sum("valid").alias("valid"),
         F.sum("events").alias("events"), F.sum("interrupted").alias("interrupted"),
