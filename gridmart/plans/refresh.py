@@ -91,18 +91,30 @@ def mart_refresh(spark: SparkSession, data_dir: str, mart_root: str,
     staying current) when any audit finds a violation. Otherwise returns the
     row counts of the main tables of the newly published version.
     """
-    tables = conform_tables(KpiMart.load(spark, data_dir, rules))
-    violations = run_audits(tables, audits.VALIDATED_MIRRORS)
-    sample = violations.limit(max_reported).collect()
-    if sample:
-        total = violations.count()
-        raise MartAuditError(violations, sample, total)
-
-    store = VersionedFolder(spark, mart_root)
-    version = store.new_version()
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(store.path(version, name))
-    store.commit(version)
+    mart = KpiMart.load(spark, data_dir, rules)
+    # The company-level tables (company x month rows) feed several audits and
+    # the write; keeping them for the duration of the refresh computes them
+    # from the raw events once. Row-level tables are never held.
+    company_level = [mart.fact_monthly_outages, mart.fact_monthly_commercial,
+                     mart.kpi_monthly_company, mart.company_benchmark]
+    for df in company_level:
+        df.persist()
+    try:
+        tables = conform_tables(mart)
+        violations = run_audits(tables, audits.VALIDATED_MIRRORS)
+        sample = violations.limit(max_reported).collect()
+        if sample:
+            total = violations.count()
+            raise MartAuditError(violations, sample, total)
+
+        store = VersionedFolder(spark, mart_root)
+        version = store.new_version()
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(store.path(version, name))
+        store.commit(version)
+    finally:
+        for df in company_level:
+            df.unpersist()
 
     published = read_published(spark, mart_root, version)
     register_published_views(spark, published)
