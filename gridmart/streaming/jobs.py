@@ -67,6 +67,23 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+#: State store partitions of the live aggregations. Their keys are months and
+#: companies, so a handful of partitions holds the whole state; Spark fixes
+#: the number in the checkpoint when a query first starts.
+STATE_PARTITIONS = 16
+
+
+def _start_stateful(spark: SparkSession, writer, state_partitions: int) -> StreamingQuery:
+    """Start a stateful query with its own state partition count, leaving the session's as it was."""
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 # ------------------------------------------------------------ validation streams
 
 def start_scada_validation(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
@@ -129,7 +146,8 @@ def start_outage_fact_stream(spark: SparkSession, landing: str, feeder_master: D
                              root: str, checkpoint: str, rules: MartRules = DEFAULT_RULES,
                              available_now: bool = True, interval: str = "1 minute",
                              max_files_per_trigger: int | None = None,
-                             retain: int = RETAIN_VERSIONS) -> StreamingQuery:
+                             retain: int = RETAIN_VERSIONS,
+                             state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     """Keep the monthly outage fact current as OMS reports land.
 
     Valid reports are matched to the static feeder dimension (a stream-static
@@ -162,7 +180,7 @@ def start_outage_fact_stream(spark: SparkSession, landing: str, feeder_master: D
 
     writer = (sums.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start()
+    return _start_stateful(spark, _trigger(writer, available_now, interval), state_partitions)
 
 
 def _outage_fact_from_sums(sums: DataFrame, base: DataFrame) -> DataFrame:
@@ -264,7 +282,8 @@ def start_kpi_mart_stream(spark: SparkSession, scada_landing: str, oms_landing:
                           rules: MartRules = DEFAULT_RULES, available_now: bool = True,
                           interval: str = "1 minute",
                           max_files_per_trigger: int | None = None,
-                          retain: int = RETAIN_VERSIONS) -> StreamingQuery:
+                          retain: int = RETAIN_VERSIONS,
+                          state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     """Keep the KPI mart and the company ranking current as events and reports land.
 
     Both streams feed one stateful aggregation keyed by (kind, month,
@@ -312,7 +331,7 @@ def start_kpi_mart_stream(spark: SparkSession, scada_landing: str, oms_landing:
 
     writer = (sums.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start()
+    return _start_stateful(spark, _trigger(writer, available_now, interval), state_partitions)
 
 
 def read_current_mart(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
