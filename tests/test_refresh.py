@@ -51,3 +51,16 @@ def test_batch_build_is_repeatable(spark, sf0001):
     first = {r["table_name"]: r["row_count"] for r in batch.kpi_mart_build(spark, sf0001, out).collect()}
     second = {r["table_name"]: r["row_count"] for r in batch.kpi_mart_build(spark, sf0001, out).collect()}
     assert first == second and len(first) == 6 and all(v > 0 for v in first.values())
+
+
+def test_batch_build_binds_padded_upper_case_columns(spark):
+    base = tempfile.mkdtemp(prefix="gridmart-headers-")
+    raw = golden_feeds(spark)
+    for name in RAW_TABLES:
+        df = getattr(raw, name)
+        messy = df.select([df[c].alias(f"  {c.upper()} ") for c in reversed(df.columns)])
+        messy.write.mode("overwrite").parquet(os.path.join(base, "in", f"{name}.parquet"))
+    counts = {r["table_name"]: r["row_count"]
+              for r in batch.kpi_mart_build(spark, f"{base}/in", f"{base}/out").collect()}
+    assert counts["kpi_monthly_company"] == 3 and counts["oms_reports_validated"] == 5
+    assert counts["benchmark_distribution_companies"] == 3
