@@ -4,7 +4,6 @@ from gridmart.functions.expressions import (
     average_rank,
     first_match,
     mean_of_present,
-    month_of,
     month_of_text,
     parse_date,
     parse_number,
@@ -17,7 +16,6 @@ __all__ = [
     "average_rank",
     "first_match",
     "mean_of_present",
-    "month_of",
     "month_of_text",
     "parse_date",
     "parse_number",

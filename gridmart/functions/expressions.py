@@ -43,11 +43,6 @@ def parse_number(c: str | Column) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
-def month_of(c: str | Column) -> Column:
-    """``yyyy-MM`` of a date or timestamp; NULL stays NULL."""
-    return F.date_format(_col(c), "yyyy-MM")
-
-
 def month_of_text(text: str | Column, parsed: Column) -> Column:
     """``yyyy-MM`` of a date or timestamp text that parsed, NULL when it did not.
 
