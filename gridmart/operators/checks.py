@@ -8,10 +8,11 @@ the feeds; hot keys are reduced by partial aggregation before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.functions import first_match
+from gridmart.rules import VALID
 from gridmart.sources.tables import conform
 
 # ------------------------------------------------------------ duplicates
@@ -107,7 +108,8 @@ def energy_balance_check(energy_balance: DataFrame) -> DataFrame:
 MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
 
 
-def _feed_flag(measures: list[str], over_limit) -> object:
+def _feed_flag(measures: list[str], over_limit: Column) -> Column:
+    """First failing rule of a commercial feed row; a NULL measure is caught before any comparison."""
     cols = [F.col(c) for c in measures]
     any_null = cols[0].isNull()
     any_negative = cols[0] < 0
@@ -121,7 +123,7 @@ def _feed_flag(measures: list[str], over_limit) -> object:
             (any_negative, "negative_value"),
             (over_limit, "ratio_above_100"),
         ],
-        "valid",
+        VALID,
     )
 
 
