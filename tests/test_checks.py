@@ -83,3 +83,85 @@ def test_late_arrivals_use_the_close_of_the_event_month(spark):
     r = checks.late_arrivals_by_month(mart.scada_validated, mart.oms_validated).first()
     assert (r["source"], r["month"], r["rows_total"], r["rows_late"]) == ("SCADA", "2025-01", 3, 2)
     assert r["latest_arrival"] == dt.datetime(2025, 3, 5, 8, 0, 0)
+
+
+def test_worst_feeders_matches_a_single_window_brute_force(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from gridmart.operators.reports import worst_feeders
+
+    # One company owns most feeders; SAIDI values repeat so ties must break on feeder_id.
+    rows = []
+    for i in range(400):
+        company = "Big" if i < 350 else "Small"
+        for month in ("2025-01", "2025-02"):
+            saidi = None if i % 97 == 0 else float((i * 7 + len(month)) % 13)
+            rows.append((month, f"F{i:04d}", company, 100, 1, 10, 60.0, saidi))
+    df = spark.createDataFrame(rows, "month string, feeder_id string, company_name string, "
+                                     "connected_customers bigint, outage_events bigint, "
+                                     "interrupted_customers bigint, customer_minutes_interrupted double, "
+                                     "feeder_saidi_hours double")
+    got = worst_feeders(df, top_n=5, buckets=4)
+    w = Window.partitionBy("company_name", "month").orderBy(
+        F.col("feeder_saidi_hours").desc_nulls_last(), "feeder_id")
+    brute = (df.withColumn("feeder_rank", F.row_number().over(w).cast("bigint"))
+             .where("feeder_rank <= 5").select(*got.columns))
+    assert got.count() == 20
+    assert got.exceptAll(brute).count() == 0 and brute.exceptAll(got).count() == 0
+
+
+def test_energy_and_commercial_feed_rules(spark):
+    energy = frame(spark, "energy_balance", [
+        dict(month="2025-01", company="A", feeder_id=f, energy_injected_mwh=i, energy_billed_mwh=b,
+             estimated_technical_loss_mwh=t)
+        for f, i, b, t in [("ok", 100.0, 80.0, 5.0), ("null", None, 80.0, 5.0), ("zero", 0.0, 5.0, 0.0),
+                           ("neg", 100.0, -1.0, 5.0), ("over", 100.0, 120.0, 0.0),
+                           ("tech", 100.0, 90.0, 20.0)]])
+    issues = {r["feeder_id"]: r["issue"] for r in checks.energy_balance_check(energy).collect()}
+    assert issues == {"null": "missing_value", "zero": "nonpositive_injected", "neg": "negative_value",
+                      "over": "billed_exceeds_injected", "tech": "technical_exceeds_total_loss"}
+    billing = frame(spark, "billing_collection", [
+        dict(month=m, company="A", feeder_id=f, revenue_billed_egp_m=1.0, revenue_collected_egp_m=c,
+             billing_records_count=10, billing_error_count=e)
+        for f, m, c, e in [("ok", "2025-01", 1.0, 1), ("month", "2025-1", 1.0, 1),
+                           ("space", "2025-01 ", 1.0, 1), ("m13", "2025-13", 1.0, 1),
+                           ("null", "2025-01", None, 1), ("neg", "2025-01", -1.0, 1),
+                           ("ratio", "2025-01", 1.5, 1), ("errors", "2025-01", 1.0, 11)]])
+    meter = frame(spark, "meter_quality", [
+        dict(month="2025-02", company="A", feeder_id="m", expected_meter_reads=10, actual_meter_reads=11,
+             estimated_reads=0, manual_corrections=0)])
+    flags = {(r["feed"], r["feeder_id"]): r["validation_flag"]
+             for r in checks.commercial_feed_validation(billing, meter).collect()}
+    assert flags == {
+        ("billing", "ok"): "valid", ("billing", "month"): "malformed_month",
+        ("billing", "space"): "malformed_month", ("billing", "m13"): "malformed_month",
+        ("billing", "null"): "missing_value", ("billing", "neg"): "negative_value",
+        ("billing", "ratio"): "ratio_above_100", ("billing", "errors"): "ratio_above_100",
+        ("meter", "m"): "ratio_above_100",
+    }
+
+
+def test_customer_count_issues(spark):
+    raw = feeds(spark,
+                feeder_master=[dict(feeder_id=f, company="A", region_type="Urban", voltage_level="MV",
+                                    feeder_name="X", connected_customers=n)
+                               for f, n in [("f1", 100), ("f2", None), ("f3", -5)]],
+                oms_reports=[dict(oms_report_id=i, company="A", feeder_id=f, customers_interrupted=c,
+                                  reported_duration_min="5", outage_date="2025-01-01")
+                             for i, f, c in [("O1", "f1", "100"), ("O2", "f1", "101"),
+                                             ("O3", "f2", "1"), ("O4", "f3", "1"),
+                                             ("O5", "f9", "1000"), ("O6", "f1", "n/a")]])
+    mart = KpiMart(raw)
+    got = {r["oms_report_id"]: r["issue"]
+           for r in checks.customer_count_check(mart.oms_validated, mart.feeder_lookup).collect()}
+    assert got == {"O2": "exceeds_connected", "O3": "feeder_customers_missing",
+                   "O4": "feeder_customers_negative"}
+
+
+def test_spine_covers_the_requested_months(spark):
+    raw = feeds(spark, feeder_master=[dict(feeder_id="f", company="A", region_type="Urban",
+                                           voltage_level="MV", feeder_name="X")])
+    spine = checks.feeder_month_spine(KpiMart(raw).feeder_lookup, "2024-11", "2025-02")
+    assert [r["month"] for r in spine.orderBy("month").collect()] == [
+        "2024-11", "2024-12", "2025-01", "2025-02"]
