@@ -64,3 +64,20 @@ def test_batch_build_binds_padded_upper_case_columns(spark):
               for r in batch.kpi_mart_build(spark, f"{base}/in", f"{base}/out").collect()}
     assert counts["kpi_monthly_company"] == 3 and counts["oms_reports_validated"] == 5
     assert counts["benchmark_distribution_companies"] == 3
+
+
+def test_refresh_stopped_part_way_leaves_previous_version_current(spark):
+    base = tempfile.mkdtemp(prefix="gridmart-stopped-")
+    clean, root = f"{base}/clean", f"{base}/mart"
+    write_feeds(spark, golden_feeds(spark), clean)
+    refresh.mart_refresh(spark, clean, root)
+    store = VersionedFolder(spark, root)
+    first = store.current()
+    # A refresh that died after writing one table: a version folder without a commit marker.
+    partial = store.new_version()
+    spark.range(1).write.parquet(store.path(partial, "dim_company"))
+    assert store.current() == first
+    assert refresh.read_published(spark, root)["dim_company"].count() == 3
+    refresh.mart_refresh(spark, clean, root)
+    assert store.current() > partial
+    assert refresh.read_published(spark, root)["kpi_monthly_company"].count() == 3
