@@ -1,10 +1,11 @@
 """The KPI mart as one lazy plan over the raw feeds.
 
 ``KpiMart`` wires the operators together. Each property is a lazy
-DataFrame; nothing runs until a report or a sink asks for rows. Shared
-intermediates (the validated tables, the facts) are computed once per action
-by Spark's exchange reuse, and a batch build can persist them as tables and
-rebuild the mart from the written copies (see ``plans.batch``).
+DataFrame; nothing runs until a report or a sink asks for rows. A single
+query recomputes whatever it needs from the raw feeds, pruned to the columns
+it uses. The batch build instead writes each intermediate once and builds the
+next stage from the written copy (see ``plans.batch``), and the refresh holds
+the company-level tables for its audits and writes (see ``plans.refresh``).
 """
 
 from __future__ import annotations
