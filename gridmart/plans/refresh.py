@@ -11,6 +11,7 @@ is simply run again.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ ROW_COUNT_TABLES = {
     "monthly_kpis": "kpi_monthly_company",
     "benchmark": "benchmark_distribution_companies",
 }
+WRITE_THREADS = 4
 VIEWS = ("vw_company_monthly_kpis", "vw_company_benchmark", "vw_data_quality_summary")
 
 
@@ -109,8 +111,12 @@ def mart_refresh(spark: SparkSession, data_dir: str, mart_root: str,
 
         store = VersionedFolder(spark, mart_root)
         version = store.new_version()
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(store.path(version, name))
+        # The tables are independent; Spark runs jobs from several threads side by side.
+        with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+            writes = [pool.submit(df.write.mode("overwrite").parquet, store.path(version, name))
+                      for name, df in tables.items()]
+            for write in writes:
+                write.result()
         store.commit(version)
     finally:
         for df in company_level:
