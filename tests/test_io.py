@@ -94,3 +94,30 @@ def test_sql_query_over_views_matches_report(spark, sf0001):
     named = queries.sql_query(spark, sf0001, "SELECT count(*) AS n FROM vw_company_benchmark "
                               "WHERE overall_rank <= :top", {"top": 3})
     assert named.first()["n"] >= 3
+
+
+def test_json_export_parses_back_to_the_report_rows(spark, sf0001):
+    from gridmart import queries
+    report = queries.report_benchmark(spark, sf0001).collect()
+    exported = {(r["company_name"], r["region_type"]): json.loads(r["json"])
+                for r in queries.report_json_export(spark, sf0001).collect()}
+    assert len(exported) == len(report)
+    for row in report:
+        doc = exported[(row["company_name"], row["region_type"])]
+        assert list(doc) == list(row.asDict())
+        for key, value in row.asDict().items():
+            if isinstance(value, float):
+                assert doc[key] == pytest.approx(value, rel=1e-9)
+            else:
+                assert doc[key] == value
+
+
+def test_headline_rounds_half_to_even(spark):
+    from gridmart.operators.reports import report_headline
+    from gridmart.schemas import KPI_MONTHLY_COMPANY
+    # Exactly representable halves: 0.125 -> 0.12 and 0.375 -> 0.38 (2 places), 0.0625 -> 0.062 (3 places).
+    rows = [dict(company_name="A", saidi_hours_per_customer=0.125, saifi_interruptions_per_customer=0.0625,
+                 total_loss_pct=0.375)]
+    data = [tuple(r.get(f.name) for f in KPI_MONTHLY_COMPANY.fields) for r in rows]
+    got = report_headline(spark.createDataFrame(data, KPI_MONTHLY_COMPANY)).first()
+    assert (got["saidi_ytd"], got["saifi_avg"], got["total_loss_pct_avg"]) == (0.12, 0.062, 0.38)
