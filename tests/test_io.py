@@ -1,4 +1,7 @@
-"""CSV, JSON, partitioned Parquet and raw-table append round trips."""
+"""CSV, JSON, partitioned Parquet and raw-table append round trips.
+
+Inline rows and the hand-written CSV feed are made up for the tests.
+"""
 
 from __future__ import annotations
 

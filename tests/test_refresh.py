@@ -56,6 +56,7 @@ def test_batch_build_is_repeatable(spark, sf0001):
 def test_batch_build_binds_padded_upper_case_columns(spark):
     base = tempfile.mkdtemp(prefix="gridmart-headers-")
     raw = golden_feeds(spark)
+    # Made-up feeds whose column names are padded, upper-cased and reordered.
     for name in RAW_TABLES:
         df = getattr(raw, name)
         messy = df.select([df[c].alias(f"  {c.upper()} ") for c in reversed(df.columns)])

@@ -1,4 +1,7 @@
-"""Edge cases of validation rules, parsing, ranks and the quality score."""
+"""Edge cases of validation rules, parsing, ranks and the quality score.
+
+All rows here are made up for the tests, malformed values included.
+"""
 
 from __future__ import annotations
 
