@@ -70,7 +70,15 @@ def fact_monthly_outages(oms_validated: DataFrame, feeders: DataFrame,
     company and region). Every valid matched report counts: repeats, second
     reports of one event and planned outages included.
     """
-    m = matched_feeder_months(oms_validated, feeders).where(F.col("region_type").isNotNull())
+    valid = oms_validated.where(F.col("validation_flag") == VALID)
+    return _fact_from_feeder_sums(_outage_sums(valid, "month", "company_name", "feeder_id"),
+                                  feeders, base)
+
+
+def _fact_from_feeder_sums(per_feeder: DataFrame, feeders: DataFrame, base: DataFrame) -> DataFrame:
+    dims = feeders.select("feeder_id", "company_name", "region_type", "connected_customers")
+    m = per_feeder.join(dims, ["feeder_id", "company_name"], "inner").where(
+        F.col("region_type").isNotNull())
     monthly = m.groupBy("month", "company_name", "region_type").agg(
         F.sum("outage_events").alias("outage_events"),
         *[sum_or_zero(c).alias(c) for c in _OUTAGE_SUMS[1:]],
@@ -81,6 +89,41 @@ def fact_monthly_outages(oms_validated: DataFrame, feeders: DataFrame,
     )
 
 
+def oms_feeder_rollup(oms_validated: DataFrame) -> DataFrame:
+    """All reports per month, company and feeder: validity counts and valid-only outage sums.
+
+    One pass over the report table that serves both the outage fact
+    (:func:`fact_monthly_outages_from_rollup`) and OMS validity
+    (:func:`gridmart.operators.kpis.oms_validity_from_rollup`). It has one
+    row per feeder and month, far fewer than reports, so a batch run can hold
+    it while both are built.
+    """
+    valid = F.col("validation_flag") == VALID
+
+    def when_valid(c):
+        return F.when(valid, c)
+
+    return oms_validated.groupBy("month", "company_name", "feeder_id").agg(
+        F.count("oms_report_id").alias("oms_records"),
+        F.count_if(valid).alias("valid_oms_records"),
+        F.count(when_valid(F.col("oms_report_id"))).alias("outage_events"),
+        F.sum(when_valid(F.col("customers_interrupted"))).alias("interrupted_customers"),
+        F.sum(when_valid(F.col("customers_interrupted") * F.col("reported_duration_min")))
+        .alias("customer_minutes_interrupted"),
+        F.sum(when_valid(F.col("planned_flag"))).alias("planned_events"),
+        F.sum(when_valid(F.col("complaints_count"))).alias("complaints_count"),
+    )
+
+
+def fact_monthly_outages_from_rollup(rollup: DataFrame, feeders: DataFrame,
+                                     base: DataFrame) -> DataFrame:
+    """The monthly outage fact from :func:`oms_feeder_rollup` (same rows as
+    :func:`fact_monthly_outages`)."""
+    per_feeder = rollup.where(F.col("valid_oms_records") > 0).select(
+        "month", "company_name", "feeder_id", *_OUTAGE_SUMS)
+    return _fact_from_feeder_sums(per_feeder, feeders, base)
+
+
 _ENERGY = ("energy_injected_mwh", "energy_billed_mwh", "estimated_technical_loss_mwh")
 _BILLING = ("revenue_billed_egp_m", "revenue_collected_egp_m", "billing_records_count",
             "billing_error_count")

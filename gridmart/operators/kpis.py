@@ -47,6 +47,17 @@ def oms_validity(oms_validated: DataFrame) -> DataFrame:
     return _validity(oms_validated, "oms_report_id", "oms")
 
 
+def oms_validity_from_rollup(rollup: DataFrame) -> DataFrame:
+    """OMS validity from the feeder-month report rollup (same rows as :func:`oms_validity`)."""
+    return (
+        rollup.where(F.col("month").isNotNull())
+        .groupBy("month", "company_name")
+        .agg(F.sum("oms_records").alias("oms_records"),
+             F.sum("valid_oms_records").alias("valid_oms_records"))
+        .withColumn("oms_validity_pct", pct(F.col("valid_oms_records"), F.col("oms_records")))
+    )
+
+
 def saidi(customer_minutes: Column, customers: Column) -> Column:
     """Outage hours per connected customer."""
     return F.try_divide(customer_minutes, customers) / F.lit(60.0)

@@ -82,3 +82,17 @@ def test_refresh_stopped_part_way_leaves_previous_version_current(spark):
     refresh.mart_refresh(spark, clean, root)
     assert store.current() > partial
     assert refresh.read_published(spark, root)["kpi_monthly_company"].count() == 3
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_batch_build_tables_equal_the_lazy_queries(spark, folder):
+    from gridmart.plans.mart import KpiMart
+    from tests.conftest import assert_same_rows, data_root
+    data_dir = os.path.join(data_root(), folder)
+    written = batch.write_derived_tables(spark, data_dir, tempfile.mkdtemp(prefix="gridmart-eq-"))
+    lazy = KpiMart.load(spark, data_dir).derived_tables()
+    assert list(written) == list(lazy)
+    for name, df in written.items():
+        assert df.columns == lazy[name].columns, name
+        assert_same_rows([tuple(r) for r in df.collect()], [tuple(r) for r in lazy[name].collect()],
+                         df.columns)
