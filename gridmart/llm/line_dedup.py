@@ -55,12 +55,14 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, max_boilerpl
     widespread = written(boilerplate_lines(lines.select("line", "site"), min_sites), "boilerplate-lines")
     marked = written(lines.join(widespread, "line").groupBy("key").agg(F.collect_set("line").alias("lines")),
                      "boilerplate-marks")
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = rows.join(marked, F.col("id").eqNullSafe(F.col("key")), "left")
-    kept = F.filter(_lines(F.col("text")), lambda x: ~F.array_contains("lines", F.xxhash64(x)))
+    # The text travels once, inside its row, and by the same join at every size.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
+    found = rows.join(marked.hint("merge"), F.col("id").eqNullSafe(F.col("key")), "left")
+    text = F.col("row")[text_col]
+    kept = F.filter(_lines(text), lambda x: ~F.array_contains("lines", F.xxhash64(x)))
     clean = F.when(F.col("lines").isNotNull(), F.array_join(kept, "\n"))
-    removes = F.length("clean") >= F.length("text") * F.lit(1 - max_boilerplate)
+    removes = F.length("clean") >= F.length(text) * F.lit(1 - max_boilerplate)
+    removed = F.size(_lines(text)) - F.size(_lines(F.col("clean")))
     return (found.withColumn("clean", clean)
-            .withColumn("clean", F.when(removes, F.col("clean")).otherwise(F.col("text")))
-            .select("row", "clean", F.coalesce(F.size(_lines(F.col("text"))) - F.size(_lines(F.col("clean"))),
-                                               F.lit(0)).cast("long").alias("n_removed")))
+            .withColumn("clean", F.when(removes, F.col("clean")).otherwise(text))
+            .select("row", "clean", F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed")))
