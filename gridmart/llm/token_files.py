@@ -15,6 +15,7 @@ whole token stream by a prefix sum over the parts, one number a part.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Words remembered in each Python worker before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 900_000
 _PARTS = "part long, n_docs long, n_tokens long"
 
 
@@ -40,7 +41,7 @@ class WordwiseEncoder:
 
     def __init__(self, tokenizer_json: str, id_type: str):
         self.library = Tokenizer.from_str(tokenizer_json)
-        self.id_type = id_type
+        self.id_type = np.dtype(id_type)
         self._known: dict[str, bytes] = {}
         if self.library.encode("a a\nb", add_special_tokens=False).ids != [
                 i for w in ("a", "a", "b") for i in self.library.encode(w, add_special_tokens=False).ids]:
@@ -56,7 +57,9 @@ class WordwiseEncoder:
                     new = set(words)
                 new = list(new)
                 found = self.library.encode_batch_fast(new, add_special_tokens=False)
-                self._known.update((w, np.array(e.ids, self.id_type).tobytes()) for w, e in zip(new, found))
+                for word, encoding in zip(new, found):
+                    ids = encoding.ids
+                    self._known[word] = struct.pack(f"<{len(ids)}{self.id_type.char}", *ids)
             yield b"".join(map(self._known.__getitem__, words))
 
 
