@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 # Accepted text forms, checked on the trimmed value before casting, so that
 # lenient casts (single-digit months, fractional seconds, exponents, NaN)
 # never slip through.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -74,7 +74,7 @@ def sum_or_zero(c: str | Column) -> Column:
     return F.coalesce(F.sum(_col(c)), F.lit(0))
 
 
-def average_rank(c: str | Column, ascending: bool = True) -> Column:
+def average_rank(c: str | Column, ascending: bool = True, partition_by: Sequence[str] = ()) -> Column:
     """Rank in which ties share the mean of the positions they span.
 
     Values 1, 1, 2 rank 1.5, 1.5, 3. NULL values get a NULL rank and take no
@@ -82,12 +82,12 @@ def average_rank(c: str | Column, ascending: bool = True) -> Column:
     ``count`` over the default RANGE frame (which includes peers) gives the
     last; their mean is the tie's average position.
 
-    The window has no partition key: use it only on tables with one row per
-    company (a few thousand rows at most).
+    Without ``partition_by`` use it only on tables with one row per company (a
+    few thousand rows at most); with it, one task ranks each partition.
     """
     col = _col(c)
     order = col.asc_nulls_last() if ascending else col.desc_nulls_last()
-    w = Window.orderBy(order)
+    w = Window.partitionBy(*partition_by).orderBy(order) if partition_by else Window.orderBy(order)
     return F.when(col.isNotNull(), (F.rank().over(w) + F.count(col).over(w)) / F.lit(2.0))
 
 

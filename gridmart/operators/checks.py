@@ -105,7 +105,7 @@ def energy_balance_check(energy_balance: DataFrame) -> DataFrame:
     )
 
 
-MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 
 def _feed_flag(measures: list[str], over_limit: Column) -> Column:

@@ -36,12 +36,16 @@ VIEWS = ("vw_company_monthly_kpis", "vw_company_benchmark", "vw_data_quality_sum
 
 
 class MartAuditError(RuntimeError):
-    """Raised when an integrity audit finds violations; nothing was published."""
+    """Raised when an integrity audit finds violations; nothing was published.
 
-    def __init__(self, violations: DataFrame, sample: list, total: int):
-        self.violations = violations
-        lines = "\n".join(f"  {tuple(r)}" for r in sample)
-        super().__init__(f"{total} audit violation(s); mart not published. First ones:\n{lines}")
+    ``path`` holds every violation as Parquet, ``violations`` reads it.
+    """
+
+    def __init__(self, violations: DataFrame, path: str, counts: list):
+        self.violations, self.path = violations, path
+        self.total = sum(r["count"] for r in counts)
+        lines = "\n".join(f"  {r[0]}, {r[1]}: {r['count']}" for r in counts)
+        super().__init__(f"{self.total} audit violation(s), stored in {path}; mart not published.\n{lines}")
 
 
 def run_audits(tables: dict[str, DataFrame], mirrors: dict[str, str] | None = None) -> DataFrame:
@@ -86,12 +90,13 @@ def register_published_views(spark: SparkSession, tables: dict[str, DataFrame])
 
 
 def mart_refresh(spark: SparkSession, data_dir: str, mart_root: str,
-                 rules: MartRules = DEFAULT_RULES, max_reported: int = 20) -> DataFrame:
+                 rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Audit, then publish the fourteen mart tables and three views as one version.
 
     Raises :class:`MartAuditError` (publishing nothing, the previous version
-    staying current) when any audit finds a violation. Otherwise returns the
-    row counts of the main tables of the newly published version.
+    staying current) when any audit finds a violation; every violation is stored
+    below ``mart_root``. Otherwise returns the row counts of the main tables of the
+    newly published version.
     """
     mart = KpiMart.load(spark, data_dir, rules)
     # The company-level tables (company x month rows) feed several audits and
@@ -103,14 +108,16 @@ def mart_refresh(spark: SparkSession, data_dir: str, mart_root: str,
         df.persist()
     try:
         tables = conform_tables(mart)
-        violations = run_audits(tables, audits.VALIDATED_MIRRORS)
-        sample = violations.limit(max_reported).collect()
-        if sample:
-            total = violations.count()
-            raise MartAuditError(violations, sample, total)
-
         store = VersionedFolder(spark, mart_root)
         version = store.new_version()
+        found_path = f"{store.root}/audit_violations/{version}"
+        found = run_audits(tables, audits.VALIDATED_MIRRORS)
+        found.write.parquet(found_path)
+        violations = spark.read.schema(found.schema).parquet(found_path)
+        # One row for each table and check, however many rows they found.
+        counts = violations.groupBy(*violations.columns[:2]).count().orderBy(*violations.columns[:2]).collect()
+        if counts:
+            raise MartAuditError(violations, found_path, counts)
         # The tables are independent; Spark runs jobs from several threads side by side.
         with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
             writes = [pool.submit(df.write.mode("overwrite").parquet, store.path(version, name))
@@ -122,8 +129,13 @@ def mart_refresh(spark: SparkSession, data_dir: str, mart_root: str,
         for df in company_level:
             df.unpersist()
 
-    published = read_published(spark, mart_root, version)
-    register_published_views(spark, published)
+    register_published_views(spark, read_published(spark, mart_root, version))
+    return published_row_counts(spark, mart_root)
+
+
+def published_row_counts(spark: SparkSession, mart_root: str) -> DataFrame:
+    """Row counts of the main tables of the current version."""
+    published = read_published(spark, mart_root)
     return reduce(DataFrame.unionByName, [
         published[table].agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(label).alias("table_name"), "row_count")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmart.operators import audits, checks, reports
+from gridmart.operators import audits, checks, reliability, reports
 from gridmart.plans import batch, exports, refresh
 from gridmart.plans.mart import KpiMart
 from gridmart.session import fresh_dir
@@ -263,6 +263,31 @@ def worst_feeders(spark: SparkSession, data_dir: str, top_n: int = 5) -> DataFra
     return reports.worst_feeders(_mart(spark, data_dir).feeder_monthly_outages, top_n)
 
 
+def cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outages and customer minutes by the SCADA cause behind them."""
+    m = _mart(spark, data_dir)
+    return reliability.cause_breakdown(m.oms_validated, m.raw.scada_events, m.feeder_lookup, m.customer_base)
+
+
+def feeder_reliability_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feeder ranked within its company by SAIDI and by outage count."""
+    m = _mart(spark, data_dir)
+    return reliability.feeder_reliability_ranking(m.feeder_monthly_outages, m.feeder_lookup)
+
+
+def major_event_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily SAIDI of each company, with the days that count as major events."""
+    m = _mart(spark, data_dir)
+    return reliability.major_event_days(m.oms_validated, m.feeder_lookup, m.customer_base)
+
+
+def feeder_loss_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Losses, collection and smart-meter share of each feeder."""
+    m = _mart(spark, data_dir)
+    return reliability.feeder_loss_profile(m.raw.energy_balance, m.raw.billing_collection,
+                                           m.raw.customer_master, m.feeder_lookup)
+
+
 # ------------------------------------------------------------ SQL over the views
 COMPANY_KPIS_SQL = (
     "SELECT * FROM vw_company_monthly_kpis WHERE company_name = ? ORDER BY month, region_type"

@@ -96,3 +96,11 @@ def test_batch_build_tables_equal_the_lazy_queries(spark, folder):
         assert df.columns == lazy[name].columns, name
         assert_same_rows([tuple(r) for r in df.collect()], [tuple(r) for r in lazy[name].collect()],
                          df.columns)
+
+
+def test_every_violation_is_stored(spark, sf0001, tmp_path):
+    with pytest.raises(refresh.MartAuditError) as err:
+        refresh.mart_refresh(spark, sf0001, str(tmp_path))
+    stored = spark.read.parquet(err.value.path)
+    assert stored.count() == err.value.total > 20
+    assert VersionedFolder(spark, str(tmp_path)).current() is None
