@@ -176,8 +176,10 @@ def oms_scada_reconciliation(scada_raw: DataFrame, oms_raw: DataFrame,
     reports = (oms_validated.where(F.col("month").isNotNull())
                .select("month", "company_name", "oms_report_id",
                        F.col("linked_scada_event_id").alias("link")).distinct())
-    reports = reports.join(known_ids.withColumn("_known", F.lit(True)), "link", "left")
+    # Reports without a link skip the join, in which they would all meet on one key.
     empty = F.col("link").isNull() | (F.col("link") == "")
+    reports = (reports.where(~empty).join(known_ids.withColumn("_known", F.lit(True)), "link", "left")
+               .unionByName(reports.where(empty).withColumn("_known", F.lit(None).cast("boolean"))))
     per_report = reports.groupBy("month", "company_name", "oms_report_id").agg(
         F.max((~empty & F.col("_known").isNotNull()).cast("int")).alias("_known_link"),
         F.max((~empty & F.col("_known").isNull()).cast("int")).alias("_unknown_link"),
