@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridmart.llm import line_dedup, line_labelling, mixing, piece_codec, simhash
 from gridmart.llm.components import written
-from gridmart.llm.queries import PIECE_MODEL, _tokenizer_file, line_field
+from gridmart.llm.queries import PIECE_MODEL, tokenizer_file, line_field
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, as little-endian unsigned 32-bit integers, and their number."""
-    model = piece_codec.read_model(_tokenizer_file(PIECE_MODEL, None))
+    model = piece_codec.read_model(tokenizer_file(PIECE_MODEL, None))
     encoded = docs.select("doc_id", "source", piece_codec.encode_pieces(F.col("text"), model).alias("ids"))
     return encoded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 

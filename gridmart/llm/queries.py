@@ -26,7 +26,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _tokenizer_file(name: str, folder: str | None) -> str:
+def tokenizer_file(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
@@ -43,14 +43,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Length and digests of each document's ids, and the digest of the text decoded from them."""
-    model = piece_codec.read_model(_tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    model = piece_codec.read_model(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     docs = _table(spark, data_dir, "documents")
     return docs.select("doc_id", piece_codec.piece_digests(F.col("text"), model).alias("p")).select("doc_id", "p.*")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds the context length."""
-    model = piece_codec.read_model(_tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    model = piece_codec.read_model(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     counted = _table(spark, data_dir, "documents").select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         token_counts.count_tokens(F.col("text"), model).alias("n_tokens"))
@@ -59,7 +59,7 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the corpus as token-id files and return each document's place in them, as read back."""
-    with open(_tokenizer_file(WORD_TOKENIZER, tokenizer_dir), encoding="utf-8") as file:
+    with open(tokenizer_file(WORD_TOKENIZER, tokenizer_dir), encoding="utf-8") as file:
         tokenizer = file.read()
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
