@@ -71,11 +71,12 @@ def fact_monthly_outages(oms_validated: DataFrame, feeders: DataFrame,
     reports of one event and planned outages included.
     """
     valid = oms_validated.where(F.col("validation_flag") == VALID)
-    return _fact_from_feeder_sums(_outage_sums(valid, "month", "company_name", "feeder_id"),
+    return fact_from_feeder_sums(_outage_sums(valid, "month", "company_name", "feeder_id"),
                                   feeders, base)
 
 
-def _fact_from_feeder_sums(per_feeder: DataFrame, feeders: DataFrame, base: DataFrame) -> DataFrame:
+def fact_from_feeder_sums(per_feeder: DataFrame, feeders: DataFrame, base: DataFrame) -> DataFrame:
+    """The outage fact from sums per month, company and feeder, which meet the feeder dimension here."""
     dims = feeders.select("feeder_id", "company_name", "region_type", "connected_customers")
     m = per_feeder.join(dims, ["feeder_id", "company_name"], "inner").where(
         F.col("region_type").isNotNull())
@@ -121,7 +122,7 @@ def fact_monthly_outages_from_rollup(rollup: DataFrame, feeders: DataFrame,
     :func:`fact_monthly_outages`)."""
     per_feeder = rollup.where(F.col("valid_oms_records") > 0).select(
         "month", "company_name", "feeder_id", *_OUTAGE_SUMS)
-    return _fact_from_feeder_sums(per_feeder, feeders, base)
+    return fact_from_feeder_sums(per_feeder, feeders, base)
 
 
 _ENERGY = ("energy_injected_mwh", "energy_billed_mwh", "estimated_technical_loss_mwh")

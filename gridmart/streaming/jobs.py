@@ -1,9 +1,8 @@
 """Streaming validation, the live outage fact and the live KPI mart.
 
 Late rows are never dropped: no watermark is set. That is safe for the
-stateful jobs because their state is keyed by month and company (plus
-region type), which grows by a few rows per company per month however many
-events arrive; state does not grow with the event volume.
+stateful jobs because their state is keyed by month, company and feeder: it
+grows with the calendar and the network, not with the event volume.
 
 The maintained tables are published as numbered versions (one per
 micro-batch, numbered by batch id) through :class:`VersionedFolder`. A
@@ -67,23 +66,6 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-#: State store partitions of the live aggregations. Their keys are months and
-#: companies, so a handful of partitions holds the whole state; Spark fixes
-#: the number in the checkpoint when a query first starts.
-STATE_PARTITIONS = 16
-
-
-def _start_stateful(spark: SparkSession, writer, state_partitions: int) -> StreamingQuery:
-    """Start a stateful query with its own state partition count, leaving the session's as it was."""
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(int(state_partitions)))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(key, previous)
-
-
 # ------------------------------------------------------------ validation streams
 
 def start_scada_validation(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
@@ -126,42 +108,23 @@ def _write_static(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-#: Largest static feeder lookup (in rows) that streaming joins broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def _broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a static table for broadcast when its counted size is under ``max_rows``.
-
-    Adaptive execution (and its skew handling) is not available inside
-    micro-batches, so a sort-merge join against a feeder carrying a large
-    share of the events would put that feeder in one task. The static table
-    is counted once when the stream starts, so the broadcast rests on a
-    measured bound; above it the planner's own choice stands.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def start_outage_fact_stream(spark: SparkSession, landing: str, feeder_master: DataFrame,
                              root: str, checkpoint: str, rules: MartRules = DEFAULT_RULES,
                              available_now: bool = True, interval: str = "1 minute",
                              max_files_per_trigger: int | None = None,
-                             retain: int = RETAIN_VERSIONS,
-                             state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
+                             retain: int = RETAIN_VERSIONS) -> StreamingQuery:
     """Keep the monthly outage fact current as OMS reports land.
 
-    Valid reports are matched to the static feeder dimension (a stream-static
-    join) and summed in Spark's state store per month, company and region.
+    Valid reports are summed in Spark's state store per month, company and feeder;
+    only these sums meet the static feeder dimension, so a busy feeder is one row.
     Each micro-batch publishes the complete fact as a new version under
     ``root``; a late report revises its own month's row.
     """
     feeders = _write_static(spark, dimensions.dim_feeder(feeder_master), f"{root}/static/dim_feeder")
     base = _write_static(spark, dimensions.customer_base(feeders), f"{root}/static/customer_base")
-    lookup = _broadcast_if_small(feeders.select("feeder_id", "company_name", "region_type"))
     reports = validation.validate_oms(read_landing(spark, landing, OMS_REPORTS, max_files_per_trigger), rules)
     valid = reports.where(F.col("validation_flag") == VALID)
-    matched = valid.join(lookup, ["feeder_id", "company_name"], "inner")
-    sums = matched.groupBy("month", "company_name", "region_type").agg(
+    sums = valid.groupBy("month", "company_name", "feeder_id").agg(
         F.count("oms_report_id").alias("outage_events"),
         F.sum("customers_interrupted").alias("interrupted_customers"),
         F.sum(F.col("customers_interrupted") * F.col("reported_duration_min"))
@@ -173,26 +136,14 @@ def start_outage_fact_stream(spark: SparkSession, landing: str, feeder_master: D
     publisher = _Publisher(store, retain)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        fact = _outage_fact_from_sums(batch, base)
+        fact = facts.fact_from_feeder_sums(batch, feeders, base)
         version = f"{batch_id:020d}"
         fact.write.mode("overwrite").parquet(store.path(version, "fact_monthly_outages"))
         publisher.commit(version)
 
     writer = (sums.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    return _start_stateful(spark, _trigger(writer, available_now, interval), state_partitions)
-
-
-def _outage_fact_from_sums(sums: DataFrame, base: DataFrame) -> DataFrame:
-    filled = sums.where(F.col("region_type").isNotNull()).select(
-        "month", "company_name", "region_type", "outage_events",
-        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in
-          ("interrupted_customers", "customer_minutes_interrupted", "planned_events",
-           "complaints_count")],
-    )
-    return filled.join(base, ["company_name", "region_type"], "left").select(
-        [F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_MONTHLY_OUTAGES.fields]
-    )
+    return _trigger(writer, available_now, interval).start()
 
 
 def read_current(spark: SparkSession, root: str, table: str, schema: StructType) -> DataFrame:
@@ -209,7 +160,7 @@ def read_current(spark: SparkSession, root: str, table: str, schema: StructType)
 def _scada_contributions(scada: DataFrame) -> DataFrame:
     return scada.where(F.col("month").isNotNull()).select(
         F.lit("scada_validity").alias("kind"), "month", "company_name",
-        F.lit(None).cast("string").alias("region_type"),
+        F.lit(None).cast("string").alias("feeder_id"),
         F.col("scada_event_id").isNotNull().cast("bigint").alias("records"),
         (F.col("validation_flag") == VALID).cast("bigint").alias("valid"),
         *[F.lit(None).cast(t).alias(c) for c, t in
@@ -218,15 +169,11 @@ def _scada_contributions(scada: DataFrame) -> DataFrame:
     )
 
 
-def _oms_contributions(oms: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Each report contributes to OMS validity and, when valid and matched, to the outage fact.
-
-    ``lookup`` holds feeder_id, company_name and region_type.
-    """
-    matched = oms.join(lookup, ["feeder_id", "company_name"], "left")
+def _oms_contributions(oms: DataFrame) -> DataFrame:
+    """Each report contributes to OMS validity and, when valid, to its feeder's outage sums."""
     validity = F.struct(
         F.lit("oms_validity").alias("kind"),
-        F.lit(None).cast("string").alias("region_type"),
+        F.lit(None).cast("string").alias("feeder_id"),
         F.col("oms_report_id").isNotNull().cast("bigint").alias("records"),
         (F.col("validation_flag") == VALID).cast("bigint").alias("valid"),
         F.lit(None).cast("bigint").alias("events"),
@@ -237,7 +184,7 @@ def _oms_contributions(oms: DataFrame, lookup: DataFrame) -> DataFrame:
     )
     outage = F.struct(
         F.lit("outage").alias("kind"),
-        F.col("region_type").alias("region_type"),
+        F.col("feeder_id").alias("feeder_id"),
         F.lit(None).cast("bigint").alias("records"),
         F.lit(None).cast("bigint").alias("valid"),
         F.col("oms_report_id").isNotNull().cast("bigint").alias("events"),
@@ -246,24 +193,24 @@ def _oms_contributions(oms: DataFrame, lookup: DataFrame) -> DataFrame:
         F.col("planned_flag").alias("planned"),
         F.col("complaints_count").alias("complaints"),
     )
-    counts_outage = (F.col("validation_flag") == VALID) & F.col("region_type").isNotNull()
+    counts_outage = F.col("validation_flag") == VALID
     parts = F.when(counts_outage, F.array(validity, outage)).otherwise(F.array(validity))
-    rows = matched.where(F.col("month").isNotNull()).select(
+    rows = oms.where(F.col("month").isNotNull()).select(
         "month", "company_name", F.explode(parts).alias("c"))
-    return rows.select("c.kind", "month", "company_name", "c.region_type", "c.records", "c.valid",
+    return rows.select("c.kind", "month", "company_name", "c.feeder_id", "c.records", "c.valid",
                        "c.events", "c.interrupted", "c.minutes", "c.planned", "c.complaints")
 
 
-def mart_from_sums(sums: DataFrame, commercial: DataFrame, base: DataFrame,
+def mart_from_sums(sums: DataFrame, commercial: DataFrame, feeders: DataFrame, base: DataFrame,
                    rules: MartRules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
     """KPI mart and ranking from the maintained sums and the static commercial fact."""
     outage_sums = sums.where(F.col("kind") == "outage").select(
-        "month", "company_name", "region_type",
+        "month", "company_name", "feeder_id",
         F.col("events").alias("outage_events"), F.col("interrupted").alias("interrupted_customers"),
         F.col("minutes").alias("customer_minutes_interrupted"),
         F.col("planned").alias("planned_events"), F.col("complaints").alias("complaints_count"),
     )
-    outage = _outage_fact_from_sums(outage_sums, base)
+    outage = facts.fact_from_feeder_sums(outage_sums, feeders, base)
 
     def validity(kind: str, prefix: str) -> DataFrame:
         return sums.where(F.col("kind") == kind).select(
@@ -282,12 +229,11 @@ def start_kpi_mart_stream(spark: SparkSession, scada_landing: str, oms_landing:
                           rules: MartRules = DEFAULT_RULES, available_now: bool = True,
                           interval: str = "1 minute",
                           max_files_per_trigger: int | None = None,
-                          retain: int = RETAIN_VERSIONS,
-                          state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
+                          retain: int = RETAIN_VERSIONS) -> StreamingQuery:
     """Keep the KPI mart and the company ranking current as events and reports land.
 
     Both streams feed one stateful aggregation keyed by (kind, month,
-    company, region): SCADA and OMS validity counts and the outage sums.
+    company, feeder): SCADA and OMS validity counts and the outage sums.
     The feeder dimension and the three monthly feeds are static; the
     commercial fact is computed once, written under ``root`` and read by every
     micro-batch. Each micro-batch rebuilds the company x month mart and the
@@ -306,9 +252,8 @@ def start_kpi_mart_stream(spark: SparkSession, scada_landing: str, oms_landing:
         read_landing(spark, scada_landing, SCADA_EVENTS, max_files_per_trigger), rules)
     oms = validation.validate_oms(
         read_landing(spark, oms_landing, OMS_REPORTS, max_files_per_trigger), rules)
-    lookup = _broadcast_if_small(feeders.select("feeder_id", "company_name", "region_type"))
-    contributions = _scada_contributions(scada).unionByName(_oms_contributions(oms, lookup))
-    sums = contributions.groupBy("kind", "month", "company_name", "region_type").agg(
+    contributions = _scada_contributions(scada).unionByName(_oms_contributions(oms))
+    sums = contributions.groupBy("kind", "month", "company_name", "feeder_id").agg(
         F.sum("records").alias("records"), F.sum("valid").alias("valid"),
         F.sum("events").alias("events"), F.sum("interrupted").alias("interrupted"),
         F.sum("minutes").alias("minutes"), F.sum("planned").alias("planned"),
@@ -320,7 +265,7 @@ def start_kpi_mart_stream(spark: SparkSession, scada_landing: str, oms_landing:
     def publish(batch: DataFrame, batch_id: int) -> None:
         state = batch.persist()
         try:
-            kpi, bench = mart_from_sums(state, commercial, base, rules)
+            kpi, bench = mart_from_sums(state, commercial, feeders, base, rules)
             version = f"{batch_id:020d}"
             kpi.write.mode("overwrite").parquet(store.path(version, "kpi_monthly_company"))
             bench.write.mode("overwrite").parquet(
@@ -331,7 +276,7 @@ def start_kpi_mart_stream(spark: SparkSession, scada_landing: str, oms_landing:
 
     writer = (sums.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    return _start_stateful(spark, _trigger(writer, available_now, interval), state_partitions)
+    return _trigger(writer, available_now, interval).start()
 
 
 def read_current_mart(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
