@@ -72,17 +72,21 @@ def report_companies(kpi: DataFrame) -> DataFrame:
     )
 
 
-def report_company_kpis(kpi: DataFrame, company: str = DEFAULT_COMPANY,
+def _of_company(kpi: DataFrame, company: str | None) -> DataFrame:
+    return kpi if company is None else kpi.where(F.col("company_name") == F.lit(company))
+
+
+def report_company_kpis(kpi: DataFrame, company: str | None = DEFAULT_COMPANY,
                         strict: bool = False) -> DataFrame:
-    """Monthly KPI rows of one company (exact name match), by month.
+    """Monthly KPI rows of one company (exact name match), by month; of all companies for None.
 
     An unknown company gives no rows; with ``strict=True`` it raises
     ``LookupError`` instead (this runs a small existence query).
     """
-    rows = vw_company_monthly_kpis(kpi).where(F.col("company_name") == F.lit(company))
+    rows = _of_company(vw_company_monthly_kpis(kpi), company)
     if strict and rows.isEmpty():
         raise LookupError(f"unknown company: {company!r}")
-    return rows.orderBy("month", "region_type")
+    return rows.orderBy("month", "region_type", "company_name")
 
 
 def report_benchmark(bench: DataFrame) -> DataFrame:
@@ -160,21 +164,25 @@ def report_headline(kpi: DataFrame) -> DataFrame:
     )
 
 
-def report_trend(kpi: DataFrame, company: str = DEFAULT_COMPANY) -> DataFrame:
-    """A company's monthly SAIDI and total loss as a long (month, variable, value) series."""
-    rows = kpi.where(F.col("company_name") == F.lit(company)).select(
-        "month", "saidi_hours_per_customer", "total_loss_pct"
-    )
-    return rows.unpivot(
-        ["month"], ["saidi_hours_per_customer", "total_loss_pct"], "variable", "value"
-    ).select("month", "variable", F.col("value").cast("double").alias("value"))
+def report_trend(kpi: DataFrame, company: str | None = DEFAULT_COMPANY) -> DataFrame:
+    """A company's monthly SAIDI and total loss as a long (month, variable, value) series.
 
+    For None the series of all companies, with ``company_name`` in front.
+    """
+    keys = ["month"] if company is not None else ["company_name", "month"]
+    measures = ["saidi_hours_per_customer", "total_loss_pct"]
+    return _of_company(kpi, company).select(*keys, *measures).unpivot(keys, measures, "variable", "value")
 
-def report_losses_collection(kpi: DataFrame, company: str = DEFAULT_COMPANY) -> DataFrame:
-    """A company's monthly total, technical and non-technical loss and collection."""
+
+def report_losses_collection(kpi: DataFrame, company: str | None = DEFAULT_COMPANY) -> DataFrame:
+    """A company's monthly total, technical and non-technical loss and collection.
+
+    For None the rows of all companies, with ``company_name`` in front.
+    """
+    name = [] if company is not None else ["company_name"]
     return (
-        kpi.where(F.col("company_name") == F.lit(company))
-        .select("month", "region_type", "energy_injected_mwh", "total_loss_pct",
+        _of_company(kpi, company)
+        .select(*name, "month", "region_type", "energy_injected_mwh", "total_loss_pct",
                 "technical_loss_pct", "non_technical_loss_pct", "revenue_billed_egp_m",
                 "collection_efficiency_pct")
         .orderBy("month", "region_type")

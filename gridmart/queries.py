@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmart.operators import audits, checks, reliability, reports
-from gridmart.plans import batch, exports, refresh
+from gridmart.operators import accounting, audits, checks, register, reliability, reports
+from gridmart.plans import batch, exports, refresh, reporting
 from gridmart.plans.mart import KpiMart
 from gridmart.session import fresh_dir
 
@@ -288,6 +288,26 @@ def feeder_loss_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                            m.raw.customer_master, m.feeder_lookup)
 
 
+def outage_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per outage, whatever number of reports and SCADA records it left."""
+    m = _mart(spark, data_dir)
+    return register.outage_register(m.oms_validated, m.scada_validated, m.feeder_lookup)
+
+
+def mart_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw outage, energy, billing and meter rows by what became of them in the monthly facts."""
+    m = _mart(spark, data_dir)
+    return accounting.mart_row_accounting(m.oms_validated, m.raw.energy_balance, m.raw.billing_collection,
+                                          m.raw.meter_quality, m.feeder_lookup)
+
+
+def reporting_pack(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the mart, write every report from the stored tables, and return the cover page."""
+    out = (out_dir or fresh_dir(spark, "reporting_pack")).rstrip("/")
+    batch.write_derived_tables(spark, data_dir, f"{out}/mart")
+    return reporting.reporting_pack(spark, f"{out}/mart", f"{out}/reports")
+
+
 # ------------------------------------------------------------ SQL over the views
 COMPANY_KPIS_SQL = (
     "SELECT * FROM vw_company_monthly_kpis WHERE company_name = ? ORDER BY month, region_type"
