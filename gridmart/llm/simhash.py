@@ -6,9 +6,10 @@ in at most ``n * k / (k + 1)`` bits. The first segment of such a chain is equal
 both sides, so candidates meet by it; pairs whose chain breaks its budget are
 dropped before all bits are compared.
 
-Only distinct fingerprints are compared. A task gives the links that join what
-it found, at most one for each fingerprint of a bucket, so dense groups never
-become a list of all their pairs.
+Only distinct fingerprints are compared. A bucket of many fingerprints is dealt into
+blocks, and each pair of blocks is a tile of its own, so that no task holds a whole
+bucket. A tile gives the links that join what it found, at most one for each of its
+fingerprints, so dense groups never become a list of all their pairs.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from gridmart.llm.components import connected_components, written
 
 BITS = 64
+#: Fingerprints of one bucket that are compared with as many others in one tile.
+TILE = 1 << 14
 #: Pairs of fingerprints that a task compares at once.
 BLOCK_PAIRS = 4_000_000
 #: Shingles whose bits are counted at once.
@@ -94,51 +97,71 @@ def roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
             return root
 
 
-def _links_in_bucket(segment: int, prints: np.ndarray, ids: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _links_in_tile(segment: int, prints: np.ndarray, ids: np.ndarray, block: np.ndarray,
+                   max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links of one tile, whose rows are ordered by block: within its one block, or between its two."""
     root = np.arange(len(prints))
+    first = int(np.searchsorted(block, block[0], "right"))
     rows = max(1, BLOCK_PAIRS // len(prints))
-    for low in range(0, len(prints), rows):
-        left, right = close_pairs(prints[low:low + rows], prints[low:], segment, max_bits)
+    for low in range(0, first, rows):
+        others = low if first == len(prints) else first
+        left, right = close_pairs(prints[low:min(low + rows, first)], prints[others:], segment, max_bits)
+        left, right = left + low, right + others
         if (left != right).any():
             hung = np.flatnonzero(root != np.arange(len(root)))
-            root = roots(len(root), np.r_[left + low, hung], np.r_[right + low, root[hung]])
+            root = roots(len(root), np.r_[left, hung], np.r_[right, root[hung]])
     hung = np.flatnonzero(root != np.arange(len(root)))
     return ids[hung], ids[root[hung]]
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
+def bucket_tiles(prints: DataFrame, max_bits: int, tile: int = TILE) -> DataFrame:
+    """Each fingerprint once for every tile it takes part in: ``segment``, ``value``, ``low``, ``high``, ``block``.
+
+    A bucket is a ``segment`` and its ``value``; a tile compares its blocks ``low`` and ``high``.
+    """
+    signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in ring_segments(max_bits)]
+    segments = F.explode(F.array(*(
+        F.struct(F.lit(i).alias("segment"), F.col("print").bitwiseAND(F.lit(m).cast("long")).alias("value"))
+        for i, m in enumerate(signed)))).alias("s")
+    rows = prints.select("print", "id", segments).select("s.segment", "s.value", "print", "id")
+    crowded = written(rows.groupBy("segment", "value").agg(F.ceil(F.count("*") / tile).alias("blocks"))
+                      .where("blocks > 1"), "crowded-buckets")
+    blocks = F.coalesce("blocks", F.lit(1).cast("long"))
+    dealt = (rows.join(crowded, ["segment", "value"], "left")
+             .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))))
+    return dealt.select("segment", "value", F.least("block", "other").alias("low"),
+                        F.greatest("block", "other").alias("high"), "block", "print", "id")
+
+
+def fingerprint_links(prints: DataFrame, max_bits: int, tile: int = TILE) -> DataFrame:
     """Links ``a``, ``b`` that connect the ids of all fingerprints within ``max_bits`` of each other.
 
     ``prints`` has distinct values ``print`` and their ``id``.
     """
-    masks = ring_segments(max_bits)
+    keys = ["segment", "value", "low", "high"]
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
         for batch in batches:
             rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            keys = rows[["segment", "value"]].to_numpy()
-            starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
+            tiles = rows[keys].to_numpy()
+            starts = np.flatnonzero(np.r_[True, (tiles[1:] != tiles[:-1]).any(axis=1)])
             yield found(rows[:starts[-1]], starts)
-            rest = rows[starts[-1]:]  # its bucket may go on
+            rest = rows[starts[-1]:]  # its tile may go on
         if rest is not None:
             yield found(rest, np.array([0, len(rest)]))
 
     def found(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
-        segments = rows["segment"].to_numpy()
+        segments, blocks = rows["segment"].to_numpy(), rows["block"].to_numpy()
         values, ids = rows["print"].to_numpy().view(np.uint64), rows["id"].to_numpy()
-        links = [_links_in_bucket(int(segments[a]), values[a:b], ids[a:b], max_bits)
+        links = [_links_in_tile(int(segments[a]), values[a:b], ids[a:b], blocks[a:b], max_bits)
                  for a, b in zip(starts.tolist(), starts[1:].tolist()) if b - a > 1]
         empty = np.empty(0, np.int64)
         return pd.DataFrame({"a": np.concatenate([empty, *(x for x, _ in links)]),
                              "b": np.concatenate([empty, *(x for _, x in links)])})
 
-    signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
-    segments = F.explode(F.array(*(
-        F.struct(F.lit(i).alias("segment"), F.col("print").bitwiseAND(F.lit(m).cast("long")).alias("value"))
-        for i, m in enumerate(signed)))).alias("s")
-    rows = prints.select("print", "id", segments).select("s.segment", "s.value", "print", "id")
-    return (rows.repartition("segment", "value").sortWithinPartitions("segment", "value")
+    return (bucket_tiles(prints, max_bits, tile).repartition(*keys).sortWithinPartitions(*keys, "block")
             .mapInPandas(search, "a long, b long"))
 
 

@@ -39,7 +39,8 @@ def test_components_of_chains_and_random_links(spark):
     assert set(got) | set(expected.values()) >= {n for n in expected if expected[n] != n}
 
 
-def test_fingerprint_links_are_complete(spark):
+@pytest.mark.parametrize("tile", [2, simhash.TILE])
+def test_fingerprint_links_are_complete(spark, tile):
     rng = np.random.default_rng(6)
     base = rng.integers(0, 2**63, 60, dtype=np.int64)
     prints = {int(b) for b in base}
@@ -49,7 +50,7 @@ def test_fingerprint_links_are_complete(spark):
     prints = sorted(prints)
     pairs = [(i, j) for i, a in enumerate(prints) for j, b in enumerate(prints[:i]) if (a ^ b).bit_count() <= 4]
     table = spark.createDataFrame([(p, i) for i, p in enumerate(prints)], "print long, id long")
-    found = [(r["a"], r["b"]) for r in simhash.fingerprint_links(table, 4).collect()]
+    found = [(r["a"], r["b"]) for r in simhash.fingerprint_links(table, 4, tile).collect()]
     assert plain_components(range(len(prints)), found) == plain_components(range(len(prints)), pairs)
 
 
