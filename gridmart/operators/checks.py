@@ -24,21 +24,21 @@ def _repeat_findings(raw: DataFrame, id_col: str, source: str) -> DataFrame:
     Stage one collapses identical rows (all columns, NULL equal to NULL) to
     one row with its multiplicity; stage two groups those distinct rows per
     id. Both stages aggregate map-side first, so an id repeated millions of
-    times costs a handful of rows per task.
+    times costs a handful of rows per task. Both findings come from one pass.
     """
     distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_id = distinct_rows.groupBy(id_col).agg(
         F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
     )
-    repeated = per_id.where(F.col("_rows") > F.col("_distinct")).select(
-        F.lit(source).alias("source"), F.lit("repeated_row").alias("kind"),
-        F.col(id_col).alias("event_key"), (F.col("_rows") - F.col("_distinct")).alias("count"),
+    findings = F.array(
+        F.struct(F.lit("repeated_row").alias("kind"), (F.col("_rows") - F.col("_distinct")).alias("count"),
+                 (F.col("_rows") > F.col("_distinct")).alias("found")),
+        F.struct(F.lit("changed_resend").alias("kind"), F.col("_distinct").alias("count"),
+                 (F.col(id_col).isNotNull() & (F.col("_distinct") > 1)).alias("found")),
     )
-    changed = per_id.where(F.col(id_col).isNotNull() & (F.col("_distinct") > 1)).select(
-        F.lit(source).alias("source"), F.lit("changed_resend").alias("kind"),
-        F.col(id_col).alias("event_key"), F.col("_distinct").alias("count"),
-    )
-    return repeated.unionByName(changed)
+    return (per_id.where(F.col("_rows") > 1)
+            .select(F.col(id_col).alias("event_key"), F.explode(findings).alias("f")).where("f.found")
+            .select(F.lit(source).alias("source"), "f.kind", "event_key", "f.count"))
 
 
 def duplicate_event_check(scada_events: DataFrame, oms_reports: DataFrame) -> DataFrame:
