@@ -189,26 +189,16 @@ def report_losses_collection(kpi: DataFrame, company: str | None = DEFAULT_COMPA
     )
 
 
-def worst_feeders(feeder_months: DataFrame, top_n: int = 5, buckets: int = 64) -> DataFrame:
+def worst_feeders(feeder_months: DataFrame, top_n: int = 5) -> DataFrame:
     """Per company and month, the ``top_n`` feeders with the highest feeder-level SAIDI.
 
     ``feeder_months`` is the feeder-month outage rollup. Ties break on
-    feeder_id; feeders without a SAIDI (no customer count) come last.
-
-    A company may own a large share of all feeders, so the top-N is taken in
-    two steps: first within each (company, month, bucket), where a hash
-    bucket holds roughly 1/``buckets`` of the company's feeders, then over
-    the at most ``top_n * buckets`` survivors per company-month. The result
-    is exact, since every overall top-N feeder is in its bucket's top-N.
+    feeder_id; feeders without a SAIDI (no customer count) come last. Spark cuts
+    each task's rows to the first ``top_n`` of a company-month before the shuffle,
+    so a company that owns a large share of all feeders is no burden.
     """
     order = [F.col("feeder_saidi_hours").desc_nulls_last(), F.col("feeder_id").asc()]
-    bucketed = feeder_months.withColumn(
-        "_bucket", F.pmod(F.xxhash64("feeder_id"), F.lit(int(buckets))))
-    local = bucketed.withColumn(
-        "_local", F.row_number().over(
-            Window.partitionBy("company_name", "month", "_bucket").orderBy(*order))
-    ).where(F.col("_local") <= top_n)
-    ranked = local.withColumn(
+    ranked = feeder_months.withColumn(
         "feeder_rank", F.row_number().over(Window.partitionBy("company_name", "month").orderBy(*order))
     ).where(F.col("feeder_rank") <= top_n)
     return ranked.select(

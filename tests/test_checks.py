@@ -85,10 +85,7 @@ def test_late_arrivals_use_the_close_of_the_event_month(spark):
     assert r["latest_arrival"] == dt.datetime(2025, 3, 5, 8, 0, 0)
 
 
-def test_worst_feeders_matches_a_single_window_brute_force(spark):
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
+def test_worst_feeders_match_a_plain_sort(spark):
     from gridmart.operators.reports import worst_feeders
 
     # One company owns most feeders; SAIDI values repeat so ties must break on feeder_id.
@@ -102,13 +99,13 @@ def test_worst_feeders_matches_a_single_window_brute_force(spark):
                                      "connected_customers bigint, outage_events bigint, "
                                      "interrupted_customers bigint, customer_minutes_interrupted double, "
                                      "feeder_saidi_hours double")
-    got = worst_feeders(df, top_n=5, buckets=4)
-    w = Window.partitionBy("company_name", "month").orderBy(
-        F.col("feeder_saidi_hours").desc_nulls_last(), "feeder_id")
-    brute = (df.withColumn("feeder_rank", F.row_number().over(w).cast("bigint"))
-             .where("feeder_rank <= 5").select(*got.columns))
-    assert got.count() == 20
-    assert got.exceptAll(brute).count() == 0 and brute.exceptAll(got).count() == 0
+    got = [(r["company_name"], r["month"], r["feeder_rank"], r["feeder_id"]) for r in worst_feeders(df, top_n=5).collect()]
+    expected = []
+    for company, month in {(r[2], r[0]) for r in rows}:
+        own = [r for r in rows if (r[2], r[0]) == (company, month)]
+        own.sort(key=lambda r: (r[7] is None, -(r[7] or 0.0), r[1]))
+        expected += [(company, month, rank, r[1]) for rank, r in enumerate(own[:5], 1)]
+    assert sorted(got) == sorted(expected) and len(got) == 20
 
 
 def test_energy_and_commercial_feed_rules(spark):
