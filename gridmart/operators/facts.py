@@ -97,14 +97,16 @@ def oms_feeder_rollup(oms_validated: DataFrame) -> DataFrame:
     (:func:`fact_monthly_outages_from_rollup`) and OMS validity
     (:func:`gridmart.operators.kpis.oms_validity_from_rollup`). It has one
     row per feeder and month, far fewer than reports, so a batch run can hold
-    it while both are built.
+    it while both are built. In one lazy plan both share its shuffle: the
+    measures leave as a whole, so neither use prunes it to a plan of its own.
     """
     valid = F.col("validation_flag") == VALID
 
     def when_valid(c):
         return F.when(valid, c)
 
-    return oms_validated.groupBy("month", "company_name", "feeder_id").agg(
+    keys = ["month", "company_name", "feeder_id"]
+    rollup = oms_validated.where(F.col("month").isNotNull() & F.col("company_name").isNotNull()).groupBy(*keys).agg(
         F.count("oms_report_id").alias("oms_records"),
         F.count_if(valid).alias("valid_oms_records"),
         F.count(when_valid(F.col("oms_report_id"))).alias("outage_events"),
@@ -114,6 +116,8 @@ def oms_feeder_rollup(oms_validated: DataFrame) -> DataFrame:
         F.sum(when_valid(F.col("planned_flag"))).alias("planned_events"),
         F.sum(when_valid(F.col("complaints_count"))).alias("complaints_count"),
     )
+    whole = F.struct(*(F.col(c) for c in rollup.columns[2:]))
+    return rollup.select(*keys[:2], F.inline(F.array(whole)))
 
 
 def fact_monthly_outages_from_rollup(rollup: DataFrame, feeders: DataFrame,

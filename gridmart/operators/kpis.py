@@ -48,7 +48,7 @@ def oms_validity(oms_validated: DataFrame) -> DataFrame:
 
 
 def oms_validity_from_rollup(rollup: DataFrame) -> DataFrame:
-    """OMS validity from the feeder-month report rollup (same rows as :func:`oms_validity`)."""
+    """OMS validity from the feeder-month report rollup: :func:`oms_validity` without its rows of no company."""
     return (
         rollup.where(F.col("month").isNotNull())
         .groupBy("month", "company_name")

@@ -88,9 +88,11 @@ class KpiMart:
     # mart and ranking
     @cached_property
     def kpi_monthly_company(self) -> DataFrame:
+        # Outage sums and OMS validity both come from one pass over the reports.
+        rollup = facts.oms_feeder_rollup(self.oms_validated)
         return kpis.kpi_monthly_company(
-            self.fact_monthly_outages, self.fact_monthly_commercial,
-            self.scada_validity, self.oms_validity, self.rules,
+            facts.fact_monthly_outages_from_rollup(rollup, self.feeder_lookup, self.customer_base),
+            self.fact_monthly_commercial, self.scada_validity, kpis.oms_validity_from_rollup(rollup), self.rules,
         )
 
     @cached_property

@@ -120,7 +120,7 @@ def mart_refresh(spark: SparkSession, data_dir: str, mart_root: str,
             raise MartAuditError(violations, found_path, counts)
         # The tables are independent; Spark runs jobs from several threads side by side.
         with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
-            writes = [pool.submit(df.write.mode("overwrite").parquet, store.path(version, name))
+            writes = [pool.submit(df.write.parquet, store.path(version, name))
                       for name, df in tables.items()]
             for write in writes:
                 write.result()

@@ -10,6 +10,7 @@ from gridmart.plans.batch import write_tables
 from gridmart.plans.refresh import register_published_views
 from gridmart.rules import FLAG_DATA_QUALITY, FLAG_HIGH_LOSSES, FLAG_RELIABILITY
 from gridmart.schemas import DERIVED_TABLES
+from gridmart.sources.storage import VersionedFolder
 
 FLAG_COUNTS = {
     "data_quality_risk_months": FLAG_DATA_QUALITY,
@@ -24,8 +25,8 @@ def open_stored_mart(spark: SparkSession, mart_dir: str) -> dict[str, DataFrame]
     Their reports are built from company-month rows, so a dashboard never rescans events.
     For a published version use :func:`gridmart.plans.refresh.read_published`.
     """
-    session = spark.newSession()
-    tables = {name: session.read.schema(schema).parquet(f"{mart_dir}/{name}").select(schema.fieldNames())
+    session, current = spark.newSession(), VersionedFolder(spark, mart_dir).current_path()
+    tables = {name: session.read.schema(schema).parquet(f"{current}/{name}").select(schema.fieldNames())
               for name, schema in DERIVED_TABLES.items()}
     register_published_views(session, tables)
     return tables
@@ -61,7 +62,11 @@ def cover_page(kpi: DataFrame, bench: DataFrame) -> DataFrame:
 
 
 def reporting_pack(spark: SparkSession, mart_dir: str, out_dir: str) -> DataFrame:
-    """Write the nine reports and the cover page below ``out_dir``, and return the cover page as stored."""
+    """Write the nine reports and the cover page as a version of ``out_dir``; return the cover page as stored."""
     tables = open_stored_mart(spark, mart_dir)
     cover = cover_page(tables["kpi_monthly_company"], tables["benchmark_distribution_companies"])
-    return write_tables(spark, {**all_reports(tables), "cover_page": cover}, out_dir)["cover_page"]
+    store = VersionedFolder(spark, out_dir)
+    version = store.new_version()
+    written = write_tables(spark, {**all_reports(tables), "cover_page": cover}, store.path(version))
+    store.commit(version)
+    return written["cover_page"]

@@ -30,8 +30,8 @@ class BatchRejected(ValueError):
 
 
 def create_table(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Create (or reset) an empty table with the declared schema at ``path``."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    """Create an empty table with the declared schema at ``path``, which must not exist yet."""
+    spark.createDataFrame([], schema).write.parquet(path)
 
 
 def conform_batch(batch: DataFrame, schema: StructType) -> DataFrame:

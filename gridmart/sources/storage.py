@@ -6,9 +6,9 @@ marker created under ``_commits``. Readers resolve the newest committed
 version, so they see either the previous set or the new one, never a mix,
 and a run stopped part-way leaves only an uncommitted folder that no reader
 ever opens. Publishing needs only file creation, no rename, so this works on
-any Hadoop-compatible file system, including object stores. A long-running
-publisher may withdraw older versions it published itself (marker first,
-then folder).
+any Hadoop-compatible file system, including object stores. Nothing is ever
+deleted, so a reader keeps the version it opened; expire old version folders
+by the storage's own retention rules.
 """
 
 from __future__ import annotations
@@ -42,12 +42,6 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Delete a file or folder tree (used only on paths the caller created)."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
-
-
 class VersionedFolder:
     """A folder holding numbered versions of a set of tables."""
 
@@ -74,10 +68,12 @@ class VersionedFolder:
         versions = self.committed()
         return versions[-1] if versions else None
 
-    def retire(self, version: str) -> None:
-        """Withdraw a version this process published: its marker first, then its folder."""
-        remove(self.spark, f"{self.root}/_commits/{version}")
-        remove(self.spark, self.path(version))
+    def current_path(self, table: str | None = None) -> str:
+        """Folder of the newest committed version, or of one of its tables."""
+        version = self.current()
+        if version is None:
+            raise LookupError(f"nothing published under {self.root}")
+        return self.path(version, table)
 
     def latest_before(self, version: str) -> str | None:
         earlier = [v for v in self.committed() if v < version]

@@ -4,13 +4,12 @@ Late rows are never dropped: no watermark is set. That is safe for the
 stateful jobs because their state is keyed by month, company and feeder: it
 grows with the calendar and the network, not with the event volume.
 
-The maintained tables are published as numbered versions (one per
-micro-batch, numbered by batch id) through :class:`VersionedFolder`. A
-micro-batch replayed after a failure rewrites its own version with the same
-content, so results are exactly-once without a transactional table format.
-Each running query keeps the newest ``retain`` versions it published and
-withdraws older ones it published itself, so a long-running stream does not
-accumulate folders.
+The maintained tables are published as versions, one per attempt at a
+micro-batch, through :class:`VersionedFolder`. A micro-batch replayed after a
+failure writes a folder of its own with the same content, so no reader ever
+sees files change, and results are exactly-once without a transactional table
+format. Old versions are company-level tables of a few files and are never
+deleted here; expire them by the storage's retention rules.
 """
 
 from __future__ import annotations
@@ -32,24 +31,6 @@ from gridmart.schemas import (
     OMS_REPORTS_VALIDATED,
 )
 from gridmart.sources.storage import VersionedFolder
-
-RETAIN_VERSIONS = 3
-
-
-class _Publisher:
-    """Publishes one version per micro-batch and withdraws its own older versions."""
-
-    def __init__(self, store: VersionedFolder, retain: int):
-        self.store = store
-        self.retain = max(int(retain), 1)
-        self.published: list[str] = []
-
-    def commit(self, version: str) -> None:
-        self.store.commit(version)
-        if version not in self.published:
-            self.published.append(version)
-        while len(self.published) > self.retain:
-            self.store.retire(self.published.pop(0))
 from gridmart.sources.tables import RawFeeds
 
 
@@ -104,15 +85,14 @@ def read_validated(spark: SparkSession, table_path: str, kind: str) -> DataFrame
 # ------------------------------------------------------------ live outage fact
 
 def _write_static(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def start_outage_fact_stream(spark: SparkSession, landing: str, feeder_master: DataFrame,
                              root: str, checkpoint: str, rules: MartRules = DEFAULT_RULES,
                              available_now: bool = True, interval: str = "1 minute",
-                             max_files_per_trigger: int | None = None,
-                             retain: int = RETAIN_VERSIONS) -> StreamingQuery:
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the monthly outage fact current as OMS reports land.
 
     Valid reports are summed in Spark's state store per month, company and feeder;
@@ -120,8 +100,10 @@ def start_outage_fact_stream(spark: SparkSession, landing: str, feeder_master: D
     Each micro-batch publishes the complete fact as a new version under
     ``root``; a late report revises its own month's row.
     """
-    feeders = _write_static(spark, dimensions.dim_feeder(feeder_master), f"{root}/static/dim_feeder")
-    base = _write_static(spark, dimensions.customer_base(feeders), f"{root}/static/customer_base")
+    store = VersionedFolder(spark, root)
+    static_dir = f"{store.root}/static/{store.new_version()}"
+    feeders = _write_static(spark, dimensions.dim_feeder(feeder_master), f"{static_dir}/dim_feeder")
+    base = _write_static(spark, dimensions.customer_base(feeders), f"{static_dir}/customer_base")
     reports = validation.validate_oms(read_landing(spark, landing, OMS_REPORTS, max_files_per_trigger), rules)
     valid = reports.where(F.col("validation_flag") == VALID)
     sums = valid.groupBy("month", "company_name", "feeder_id").agg(
@@ -132,14 +114,12 @@ def start_outage_fact_stream(spark: SparkSession, landing: str, feeder_master: D
         F.sum("planned_flag").alias("planned_events"),
         F.sum("complaints_count").alias("complaints_count"),
     )
-    store = VersionedFolder(spark, root)
-    publisher = _Publisher(store, retain)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         fact = facts.fact_from_feeder_sums(batch, feeders, base)
-        version = f"{batch_id:020d}"
-        fact.write.mode("overwrite").parquet(store.path(version, "fact_monthly_outages"))
-        publisher.commit(version)
+        version = store.new_version()
+        fact.write.parquet(store.path(version, "fact_monthly_outages"))
+        store.commit(version)
 
     writer = (sums.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -228,8 +208,7 @@ def start_kpi_mart_stream(spark: SparkSession, scada_landing: str, oms_landing:
                           static: RawFeeds, root: str, checkpoint: str,
                           rules: MartRules = DEFAULT_RULES, available_now: bool = True,
                           interval: str = "1 minute",
-                          max_files_per_trigger: int | None = None,
-                          retain: int = RETAIN_VERSIONS) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the KPI mart and the company ranking current as events and reports land.
 
     Both streams feed one stateful aggregation keyed by (kind, month,
@@ -239,14 +218,15 @@ def start_kpi_mart_stream(spark: SparkSession, scada_landing: str, oms_landing:
     micro-batch. Each micro-batch rebuilds the company x month mart and the
     ranking from the (small) complete state and publishes both as one version.
     """
-    feeders = _write_static(spark, dimensions.dim_feeder(static.feeder_master),
-                            f"{root}/static/dim_feeder")
-    base = _write_static(spark, dimensions.customer_base(feeders), f"{root}/static/customer_base")
+    store = VersionedFolder(spark, root)
+    static_dir = f"{store.root}/static/{store.new_version()}"
+    feeders = _write_static(spark, dimensions.dim_feeder(static.feeder_master), f"{static_dir}/dim_feeder")
+    base = _write_static(spark, dimensions.customer_base(feeders), f"{static_dir}/customer_base")
     commercial = _write_static(
         spark,
         facts.fact_monthly_commercial(static.energy_balance, static.billing_collection,
                                       static.meter_quality, feeders),
-        f"{root}/static/fact_monthly_commercial",
+        f"{static_dir}/fact_monthly_commercial",
     )
     scada = validation.validate_scada(
         read_landing(spark, scada_landing, SCADA_EVENTS, max_files_per_trigger), rules)
@@ -259,18 +239,16 @@ def start_kpi_mart_stream(spark: SparkSession, scada_landing: str, oms_landing:
         F.sum("minutes").alias("minutes"), F.sum("planned").alias("planned"),
         F.sum("complaints").alias("complaints"),
     )
-    store = VersionedFolder(spark, root)
-    publisher = _Publisher(store, retain)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         state = batch.persist()
         try:
             kpi, bench = mart_from_sums(state, commercial, feeders, base, rules)
-            version = f"{batch_id:020d}"
-            kpi.write.mode("overwrite").parquet(store.path(version, "kpi_monthly_company"))
-            bench.write.mode("overwrite").parquet(
+            version = store.new_version()
+            kpi.write.parquet(store.path(version, "kpi_monthly_company"))
+            bench.write.parquet(
                 store.path(version, "benchmark_distribution_companies"))
-            publisher.commit(version)
+            store.commit(version)
         finally:
             state.unpersist()
 

@@ -17,6 +17,7 @@ from gridmart.plans.mart import KpiMart
 from gridmart.schemas import OMS_REPORTS, conformed
 from gridmart.sources.append import BatchRejected, append_batch, create_table, read_table
 from gridmart.sources.csv_files import read_csv, read_delivered_csv, write_csv
+from gridmart.sources.storage import VersionedFolder
 from gridmart.sources.tables import conform, read_raw
 from tests.builders import golden_feeds
 
@@ -67,6 +68,19 @@ def test_partitioned_mart_round_trip_and_month_pruning(spark):
     assert "PartitionFilters: [isnotnull(month" in plan
 
 
+def test_csv_export_reads_every_row_back_and_keeps_earlier_exports(spark):
+    # Made-up rows; the repeated one must be counted twice.
+    rows = [(t, i / 3) for i, t in enumerate(ODD_TEXT)] + [("a,b", 0.0)]
+    df = spark.createDataFrame(rows, "t string, d double")
+    out = tempfile.mkdtemp(prefix="gridmart-export-")
+    for table in (df, df.limit(0), df):
+        counts = exports.export_csv_tables(spark, {"odd": table}, out).first()
+        assert counts["rows_read_back"] == counts["rows_written"] == table.count()
+    store = VersionedFolder(spark, out)
+    assert len(store.committed()) == 3
+    assert read_csv(spark, store.current_path("odd"), df.schema).count() == len(rows)
+
+
 def test_append_binds_by_name_and_rejects_whole_batches(spark, sf0001):
     schema = conformed(OMS_REPORTS)
     path = tempfile.mkdtemp(prefix="gridmart-append-") + "/table"

@@ -50,3 +50,11 @@ def test_company_filter_reaches_the_scan(spark, sf0001):
                                           "Ashcombe Vale Power")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(company,Ashcombe Vale Power)" in plan
+
+
+@pytest.mark.parametrize("name", ["kpi_monthly_company", "company_benchmark", "report_company_kpis"])
+def test_reports_are_scanned_once(spark, sf0001, name):
+    df = getattr(queries, name)(spark, sf0001)
+    df.collect()
+    ran = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len([line for line in ran.splitlines() if "oms_reports.parquet" in line]) == 1

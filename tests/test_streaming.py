@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridmart.plans.mart import KpiMart
 from gridmart.schemas import FACT_MONTHLY_OUTAGES
+from gridmart.sources.storage import VersionedFolder
 from gridmart.sources.tables import read_raw
 from gridmart.streaming import jobs
 from tests.conftest import assert_same_rows
@@ -89,14 +91,27 @@ def test_kpi_mart_stream_matches_batch_mart_and_ranking(spark, sf0001, work):
     same(bench, mart.company_benchmark)
 
 
-def test_live_fact_keeps_only_its_newest_versions(spark, sf0001, work):
-    from gridmart.sources.storage import VersionedFolder
+def test_replayed_micro_batch_leaves_published_files_alone(spark, sf0001, work):
     landing, root, ckpt = f"{work}/landing", f"{work}/fact", f"{work}/ckpt"
     land(spark, sf0001, "oms_reports", landing, True)
     land(spark, sf0001, "oms_reports", landing, False)
-    jobs.start_outage_fact_stream(spark, landing, read_raw(spark, sf0001, "feeder_master"), root,
-                                  ckpt, max_files_per_trigger=1, retain=2).awaitTermination()
+
+    def run():
+        jobs.start_outage_fact_stream(spark, landing, read_raw(spark, sf0001, "feeder_master"), root, ckpt,
+                                      max_files_per_trigger=2).awaitTermination()
+
+    run()
     store = VersionedFolder(spark, root)
-    assert len(store.committed()) == 2
-    same(jobs.read_current(spark, root, "fact_monthly_outages", FACT_MONTHLY_OUTAGES),
-         KpiMart.load(spark, sf0001).fact_monthly_outages)
+    before = store.committed()
+    open_reader = jobs.read_current(spark, root, "fact_monthly_outages", FACT_MONTHLY_OUTAGES)
+    # Made-up failure: the last micro-batch published its table but its progress was not saved.
+    commits = Path(ckpt) / "commits"
+    last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+    run()
+    after = store.committed()
+    assert after[:len(before)] == before and len(after) == len(before) + 1
+    batch = KpiMart.load(spark, sf0001).fact_monthly_outages
+    same(open_reader, batch)
+    same(jobs.read_current(spark, root, "fact_monthly_outages", FACT_MONTHLY_OUTAGES), batch)
