@@ -66,9 +66,14 @@ class KpiMart:
         return kpis.oms_validity(self.oms_validated)
 
     # facts
+    @cached_property
+    def oms_rollup(self) -> DataFrame:
+        """Reports per feeder and month: the one pass that the outage fact and the mart share."""
+        return facts.oms_feeder_rollup(self.oms_validated)
+
     @cached_property
     def fact_monthly_outages(self) -> DataFrame:
-        return facts.fact_monthly_outages(self.oms_validated, self.feeder_lookup, self.customer_base)
+        return facts.fact_monthly_outages_from_rollup(self.oms_rollup, self.feeder_lookup, self.customer_base)
 
     @cached_property
     def fact_monthly_commercial(self) -> DataFrame:
@@ -88,11 +93,9 @@ class KpiMart:
     # mart and ranking
     @cached_property
     def kpi_monthly_company(self) -> DataFrame:
-        # Outage sums and OMS validity both come from one pass over the reports.
-        rollup = facts.oms_feeder_rollup(self.oms_validated)
         return kpis.kpi_monthly_company(
-            facts.fact_monthly_outages_from_rollup(rollup, self.feeder_lookup, self.customer_base),
-            self.fact_monthly_commercial, self.scada_validity, kpis.oms_validity_from_rollup(rollup), self.rules,
+            self.fact_monthly_outages, self.fact_monthly_commercial,
+            self.scada_validity, kpis.oms_validity_from_rollup(self.oms_rollup), self.rules,
         )
 
     @cached_property

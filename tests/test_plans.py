@@ -52,9 +52,12 @@ def test_company_filter_reaches_the_scan(spark, sf0001):
     assert "EqualTo(company,Ashcombe Vale Power)" in plan
 
 
-@pytest.mark.parametrize("name", ["kpi_monthly_company", "company_benchmark", "report_company_kpis"])
-def test_reports_are_scanned_once(spark, sf0001, name):
+@pytest.mark.parametrize("name, scans", [
+    ("kpi_monthly_company", 1), ("company_benchmark", 1), ("report_company_kpis", 1),
+    ("audit_unique", 2),  # one for the reports' own keys, one for all tables built from them
+])
+def test_outage_reports_are_not_scanned_again(spark, sf0001, name, scans):
     df = getattr(queries, name)(spark, sf0001)
     df.collect()
     ran = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert len([line for line in ran.splitlines() if "oms_reports.parquet" in line]) == 1
+    assert len([line for line in ran.splitlines() if "oms_reports.parquet" in line]) == scans
