@@ -14,11 +14,11 @@ from gridmart.llm.components import written
 
 #: Distinct sites from which on a line is boilerplate.
 MIN_SITES = 8
-#: Share of a text's characters that may be boilerplate; beyond it the text is itself a widespread copy.
-MAX_BOILERPLATE = 0.5
 SKETCH_BITS = 12
 #: Four standard errors of a sketch with 2^12 registers.
 NEAR = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)
+#: Matches text that has a word: anything but ASCII white space.
+WORDED = r"[^\x20\x09-\x0D]"
 
 
 def _lines(text: Column) -> Column:
@@ -40,18 +40,18 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     return spread.where(~near).select("line").unionByName(exact.select("line"))
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, max_boilerplate: float = MAX_BOILERPLATE,
-                       id_col: str = "doc_id", text_col: str = "text", site_col: str = "source") -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, id_col: str = "doc_id", text_col: str = "text",
+                       site_col: str = "source") -> DataFrame:
     """Each row as struct ``row``, with its ``clean`` text and ``n_removed`` lines.
 
-    Lines are compared as they are; lines without a word are never removed. A text
-    that would lose more than ``max_boilerplate`` of its characters stays whole: it
-    is a copy of a widespread page, which near-duplicate removal deals with. A null
-    text stays null. Rows with the same id are cleaned alike.
+    Lines are compared as they are; lines without a word are never removed. The others
+    go however much of a text they make up. Only a text that would be left without a
+    word stays whole: it is a copy of a widespread page, which near-duplicate removal
+    deals with. A null text stays null. Rows with the same id are cleaned alike.
     """
     own = docs.select(F.col(id_col).alias("key"), F.col(site_col).cast("string").alias("site"),
                       F.explode(_lines(F.col(text_col))).alias("text"))
-    lines = own.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select("key", "site", F.xxhash64("text").alias("line"))
+    lines = own.where(F.col("text").rlike(WORDED)).select("key", "site", F.xxhash64("text").alias("line"))
     widespread = written(boilerplate_lines(lines.select("line", "site"), min_sites), "boilerplate-lines")
     marked = written(lines.join(widespread, "line").groupBy("key").agg(F.collect_set("line").alias("lines")),
                      "boilerplate-marks")
@@ -61,8 +61,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, max_boilerpl
     text = F.col("row")[text_col]
     kept = F.filter(_lines(text), lambda x: ~F.array_contains("lines", F.xxhash64(x)))
     clean = F.when(F.col("lines").isNotNull(), F.array_join(kept, "\n"))
-    removes = F.length("clean") >= F.length(text) * F.lit(1 - max_boilerplate)
     removed = F.size(_lines(text)) - F.size(_lines(F.col("clean")))
     return (found.withColumn("clean", clean)
-            .withColumn("clean", F.when(removes, F.col("clean")).otherwise(text))
+            .withColumn("clean", F.when(F.col("clean").rlike(WORDED), F.col("clean")).otherwise(text))
             .select("row", "clean", F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed")))

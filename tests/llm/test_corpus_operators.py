@@ -99,6 +99,17 @@ def test_only_lines_of_many_sites_go(spark):
     assert got[100]["clean"] is None and got[101]["clean"] == "Shared by all" and got[102]["clean"] == ""
 
 
+def test_shared_lines_go_from_texts_that_are_mostly_shared(spark):
+    menu, passage = "Home\nShop\nHelp and contact", "A passage that every site prints in full. " * 20
+    rows = [(i, f"{menu}\n{passage}", "en", f"site{i}", 1) for i in range(8)]
+    rows += [(10, f"{menu}\nOpen today", "en", "site1", 1), (11, f"Our view\n{passage}\n", "en", "site2", 1),
+             (12, f"{menu}\n \n", "en", "site3", 1)]
+    cleaned = line_dedup.remove_boilerplate(spark.createDataFrame(rows, DOCS), min_sites=8)
+    got = {r["row"]["doc_id"]: (r["clean"], r["n_removed"]) for r in cleaned.collect()}
+    assert got[10] == ("Open today", 3) and got[11] == ("Our view\n", 1)
+    assert all(got[i] == (text, 0) for i, text, *_ in rows if i not in (10, 11))
+
+
 def test_exact_site_counts_decide_at_the_threshold(spark):
     rows = [(n, site) for n in range(1, 20) for site in range(n)] * 3
     lines = spark.createDataFrame(rows, "line long, n long").select("line", F.col("n").cast("string").alias("site"))
