@@ -28,10 +28,17 @@ def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near-duplicates keep the document with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    first = groups.where(F.col("id") == F.col("component")).select("id")
-    return docs.join(first, docs["doc_id"] == first["id"], "left_semi")
+    """Of each group of near-duplicates keep one row, that with the smallest id; a null id comes last.
+
+    Rows are told apart by a number of their own, as ids can be missing or repeated.
+    """
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", F.xxhash64(*docs.columns))
+    rows = written(docs.select(F.monotonically_increasing_id().alias("number"), order.alias("order"),
+                               F.struct("*").alias("row")), "numbered-documents")
+    groups = simhash.near_duplicates(rows.select("number", "row.text"), shingle_words=4, max_bits=4, id_col="number")
+    first = (groups.join(rows.select("number", "order"), F.col("id") == F.col("number")).groupBy("component")
+             .agg(F.min(F.struct("order", "number"))["number"].alias("number")))
+    return rows.join(first, "number", "left_semi").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

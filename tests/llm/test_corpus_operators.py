@@ -144,6 +144,15 @@ def test_mix_meets_targets_and_repeats_itself(spark):
         assert abs(sum(r["size"] * r["copies"] for r in own) / own[0]["target"] - 1) < 0.05
 
 
+def test_one_row_of_each_group_is_kept_whatever_the_ids(spark):
+    texts = {c: " ".join(f"{c}{i}" for i in range(200)) for c in "abcdef"}
+    rows = [(None, "a"), (None, "b"), (None, "b"), (7, "c"), (7, "c"), (7, "d"), (5, "e"), (3, "e"), (None, "e"), (9, "f")]
+    docs = spark.createDataFrame([(i, texts[c], "en", "x", 1) for i, c in rows], DOCS)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r["text"][0], r["doc_id"]) for r in kept) == [
+        ("a", None), ("b", None), ("c", 7), ("d", 7), ("e", 3), ("f", 9)]
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
