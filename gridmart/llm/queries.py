@@ -12,8 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmart.llm import (embedding_dedup, language_id, line_dedup, line_labelling, mixing, piece_codec,
-                          secret_scan, simhash, token_counts, token_files)
+from gridmart.llm import (centroid_clustering, embedding_dedup, filter_audit, html_extraction, language_id, line_dedup,
+                          line_labelling, mixing, piece_codec, secret_scan, simhash, token_counts, token_files)
+from gridmart.llm.components import written
+from gridmart.llm.text_measures import text_measures
 from gridmart.session import fresh_dir
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -64,8 +66,8 @@ def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = fresh_dir(spark, "token-files")
-    written = token_files.write_token_files(docs, out, tokenizer, END_ID, parts)
-    return token_files.read_token_digests(spark, out, token_files.token_index(written))
+    parts_written = token_files.write_token_files(docs, out, tokenizer, END_ID, parts)
+    return token_files.read_token_digests(spark, out, token_files.token_index(parts_written))
 
 
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +119,43 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = language_id.train_codes(docs.where(~F.col("held_out")))
     return (docs.select("doc_id", "held_out", language_id.language(F.col("text"), codes).alias("l"))
             .select("doc_id", "held_out", "l.*"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of each vector with 64 components, its distance from the centroid, and how tight the clusters are."""
+    found = centroid_clustering.cluster_vectors(_table(spark, data_dir, "embeddings"), k=40, size=64, rounds=5)
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+                        centroid_clustering.centroid_digest(F.col("centroid")).alias("centroid_sha256"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of each web page, without menus, adverts and other page furniture."""
+    pages = _table(spark, data_dir, "pages")
+    text = html_extraction.extracted_text(F.col("html"), html_extraction.train_page_weights(pages))
+    return (pages.select("page_id", "url", text.alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+#: The audited filters: too short, repetitive, shouting, with symbols, and copied from an earlier document.
+FILTERS = "ABCDE"
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes in every order of applying them, for each language."""
+    counted = _table(spark, data_dir, "documents").select(
+        "doc_id", F.coalesce("lang", F.lit("")).alias("part"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"),
+        text_measures(F.col("text")).alias("m"))
+    docs = written(counted, "text-measures")
+    labels = _table(spark, data_dir, "labels").groupBy(F.col("doc_id").alias("labelled")).agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    failures = {
+        "A": F.col("m.n_words") < 100,
+        "B": 100 * F.col("m.n_distinct") < 80 * F.col("m.n_words"),
+        "C": 100 * F.col("m.n_capitals") > 10 * F.col("m.n_chars"),
+        "D": F.col("m.n_symbols") > 0,
+        "E": F.col("is_copy"),
+    }
+    rows = (filter_audit.copies_of_earlier(docs, "doc_id", "digest")
+            .join(labels, F.col("doc_id") == F.col("labelled"), "left")
+            .withColumn("failed", filter_audit.failed_set(failures)))
+    return filter_audit.audit_filters(rows, FILTERS)
