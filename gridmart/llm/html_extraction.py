@@ -154,10 +154,11 @@ def weights_from_counts(counts: dict[tuple[str, str, bool], int]) -> PageWeights
 
 
 def train_page_weights(pages: DataFrame, html_col: str = "html", sample: int = LABELLED_SAMPLE) -> PageWeights:
-    """Weights from up to ``sample`` pages with an ``article`` or ``main`` element, the first by a hash of the page.
+    """Weights from about ``sample`` different pages with an ``article`` or ``main`` element.
 
-    Only counts of tags and attribute words reach the driver. Without such pages all tags
-    cost alike and the built-in marks of page furniture hold.
+    Takes the pages whose hash lies in a range wide enough for that many; copies of a
+    page count once. Only counts of tags and attribute words reach the driver. Without
+    such pages all tags cost alike and the built-in marks of page furniture hold.
     """
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -166,9 +167,11 @@ def train_page_weights(pages: DataFrame, html_col: str = "html", sample: int = L
             yield pd.DataFrame([(*key, n) for key, n in total.items()], columns=["kind", "name", "inside", "n"])
 
     html = F.col(html_col)
-    labelled = (pages.where(html.rlike(r"(?i)<(article|main)[\s>]")).select(html.alias("html"))
-                .orderBy(F.xxhash64("html"), "html").limit(sample))
-    found = (labelled.mapInPandas(counts, "kind string, name string, inside boolean, n long")
+    labelled = pages.where(html.rlike(r"(?i)<(article|main)[\s>]")).select(html.alias("html"), F.xxhash64(html).alias("hash"))
+    different = labelled.agg(F.approx_count_distinct("hash")).first()[0]
+    range_end = int((min(1.0, sample / max(different, 1)) - 0.5) * ((1 << 64) - 2048))
+    chosen = labelled.where(F.col("hash") <= range_end).groupBy("hash").agg(F.first("html").alias("html"))
+    found = (chosen.select("html").mapInPandas(counts, "kind string, name string, inside boolean, n long")
              .groupBy("kind", "name", "inside").agg(F.sum("n").alias("n")).collect())
     return weights_from_counts({(r["kind"], r["name"], r["inside"]): r["n"] for r in found})
 

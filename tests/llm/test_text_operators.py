@@ -112,26 +112,56 @@ def test_best_label_sequence_is_found():
         return (sum(lines[i] @ field.lines[:, x] for i, x in enumerate(labels))
                 + sum(field.follows[a, b] for a, b in zip(labels, labels[1:])))
 
-    for lines, labels in zip(documents, line_labelling.viterbi(field, documents)):
+    scores = [line_labelling.line_scores(lines, field) for lines in [*documents, documents[0][:0]]]
+    found = line_labelling.viterbi(field.follows, scores)
+    assert found.pop().tolist() == [] and line_labelling.viterbi(field.follows, []) == []
+    for lines, labels in zip(documents, found):
         every = [[n >> i & 1 for i in range(len(lines))] for n in range(1 << len(lines))]
         assert np.isclose(score(lines, labels.tolist()), max(score(lines, x) for x in every))
 
 
 def test_lines_of_good_and_bad_documents_are_told_apart(spark):
-    prose = "These are the plain words of an ordinary sentence that goes on for a while."
+    prose = "These are the plain words of an ordinary sentence that goes on and on for quite a while."
     table = "Home | Shop | *** | Cart | ### | Login | %%% | Help |"
-    rows = [(i, "\n".join([(prose if i % 2 else table) + f" {i}{j}" for j in range(9)])) for i in range(40)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    footer = "All rights reserved by the owner"  # on documents of many sources
+    rows = [(i, "\n".join([*((prose if i % 2 else table) + f" {i}{j}" for j in range(9)), footer]), f"site {i}")
+            for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
     field = line_labelling.train_line_field(docs, labels)
-    mixed = "\n".join([table, *[f"{prose} {j}" for j in range(8)]])
-    features = [line_labelling.line_features(t)[0] for t in (rows[0][1], rows[1][1], mixed)]
-    bad, good, both = line_labelling.viterbi(field, features)
-    assert bad.all() and not good.any() and both.tolist() == [1] + [0] * 8
+    mixed = "\n\n".join([table, *[f"{prose} {j}" for j in range(8)], footer])
+    scores = [line_labelling.line_scores(line_labelling.line_features(t)[0], field) for t in (rows[0][1], rows[1][1], mixed)]
+    bad, good, both = line_labelling.viterbi(field.follows, scores)
+    assert bad.all() and good.tolist() == [0] * 9 + [1] and both.tolist() == [1] + [0] * 8 + [1]
+
+
+def plain_counts(text):
+    """The plain rules' counts, straight from their definition."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+    repeated = {i + j for i, w in enumerate(windows) if windows.count(w) > 1 for j in range(3)}
+    lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+    return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)),
+            len(repeated), len(words) < 50 or 100 * len(repeated) > 50 * len(words))
+
+
+def test_plain_counts_equal_brute_force(spark, monkeypatch):
+    r = random.Random(11)
+    texts = [t or "" for t in ODD_TEXTS if t != "word " * 3000]
+    texts += ["".join(r.choice(["a ", "b ", "é#", "\n", "日 ", "\t", "a\n", " "]) for _ in range(r.randint(0, 200))) for _ in range(150)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = docs.select(line_labelling.quality(F.col("text"), line_labelling.untrained()).alias("v")).select("v.*").collect()
+    assert [tuple(row)[:6] for row in got] == [plain_counts(t) for t in texts]
+    whole = [line_labelling.line_features(t) for t in texts]
+    monkeypatch.setattr(line_labelling, "BLOCK_BYTES", 7)
+    for (features, sizes, repeats), text in zip(whole, texts):
+        again = line_labelling.line_features(text)
+        assert (again[0] == features).all() and (again[1] == sizes).all() and again[2] == repeats
 
 
 def test_quality_of_odd_texts_and_untrained_field(spark, odd):
-    field = line_labelling.train_line_field(odd, spark.createDataFrame([], "doc_id long, quality int"))
+    docs = odd.withColumn("source", F.lit(None).cast("string"))
+    field = line_labelling.train_line_field(docs, spark.createDataFrame([], "doc_id long, quality int"))
     rows = odd.select(line_labelling.quality(F.col("text"), field).alias("v")).select("v.*").collect()
     assert len(rows) == len(ODD_TEXTS) and not any(r["kept"] for r in rows)
     assert line_labelling.repeated_words(b"a b c x a b c".split()) == 6
