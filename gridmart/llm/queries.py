@@ -64,10 +64,9 @@ def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     with open(tokenizer_file(WORD_TOKENIZER, tokenizer_dir), encoding="utf-8") as file:
         tokenizer = file.read()
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = fresh_dir(spark, "token-files")
-    parts_written = token_files.write_token_files(docs, out, tokenizer, END_ID, parts)
-    return token_files.read_token_digests(spark, out, token_files.token_index(parts_written))
+    parts = token_files.write_token_files(docs, out, tokenizer, END_ID)
+    return token_files.read_token_digests(spark, out, token_files.token_index(parts))
 
 
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:

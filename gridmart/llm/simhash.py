@@ -2,9 +2,11 @@
 
 For fingerprints within ``k`` bits of each other, cut into ``k + 1`` segments on a
 ring, some segment starts a chain in which every stretch of ``n`` segments differs
-in at most ``n * k / (k + 1)`` bits. The first segment of such a chain is equal on
-both sides, so candidates meet by it; pairs whose chain breaks its budget are
-dropped before all bits are compared.
+in at most ``n * k / (k + 1)`` bits. So the first segment of such a chain is equal on
+both sides, and the second one differs in one bit at most. Each fingerprint is at home
+in the bucket of its two segments, and visits those that differ from it by one more bit
+set in the second one: there every candidate pair meets. Pairs whose chain breaks its
+budget are dropped before all bits are compared.
 
 Only distinct fingerprints are compared. A bucket of many fingerprints is dealt into
 blocks, and each pair of blocks is a tile of its own, so that no task holds a whole
@@ -97,47 +99,63 @@ def roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
             return root
 
 
-def _links_in_tile(segment: int, prints: np.ndarray, ids: np.ndarray, block: np.ndarray,
+def _links_in_tile(segment: int, prints: np.ndarray, block: np.ndarray, home: np.ndarray,
                    max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links of one tile, whose rows are ordered by block: within its one block, or between its two."""
-    root = np.arange(len(prints))
+    """Links of one tile, whose rows are ordered by block: those at home against all, in its one or between its two blocks."""
+    root, places = np.arange(len(prints)), np.arange(len(prints))
     first = int(np.searchsorted(block, block[0], "right"))
-    rows = max(1, BLOCK_PAIRS // len(prints))
-    for low in range(0, first, rows):
-        others = low if first == len(prints) else first
-        left, right = close_pairs(prints[low:min(low + rows, first)], prints[others:], segment, max_bits)
-        left, right = left + low, right + others
-        if (left != right).any():
-            hung = np.flatnonzero(root != np.arange(len(root)))
-            root = roots(len(root), np.r_[left, hung], np.r_[right, root[hung]])
-    hung = np.flatnonzero(root != np.arange(len(root)))
-    return ids[hung], ids[root[hung]]
+    low, high = places[:first], places[first:]
+    meetings = [(low[home[low]], high), (high[home[high]], low[~home[low]])] if len(high) else [(low[home[low]], low)]
+    for hosts, guests in meetings:
+        rows = max(1, BLOCK_PAIRS // max(1, len(guests)))
+        for start in range(0, len(hosts), rows):
+            left, right = close_pairs(prints[hosts[start:start + rows]], prints[guests], segment, max_bits)
+            left, right = hosts[start:start + rows][left], guests[right]
+            if (left != right).any():
+                hung = np.flatnonzero(root != places)
+                root = roots(len(root), np.r_[left, hung], np.r_[right, root[hung]])
+    hung = np.flatnonzero(root != places)
+    return prints[hung], prints[root[hung]]
+
+
+def _signed(mask: int) -> Column:
+    return F.lit(mask - (1 << BITS) if mask >> (BITS - 1) else mask).cast("long")
+
+
+def buckets(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Each fingerprint in its own bucket of every ``segment`` and in those that it visits: ``value``, ``home``."""
+    masks, places = ring_segments(max_bits), []
+    for i, mask in enumerate(masks):
+        after = masks[(i + 1) % len(masks)] if max_bits else 0
+        own = F.col("print").bitwiseAND(_signed(mask | after))
+        bits = [_signed(1 << b) for b in range(BITS) if after >> b & 1]
+        visited = [F.when(own.bitwiseAND(bit) == 0, own.bitwiseOR(bit)) for bit in bits]
+        places += [F.struct(F.lit(i).alias("segment"), value.alias("value"), F.lit(value is own).alias("home"))
+                   for value in (own, *visited)]
+    return (prints.select("print", F.explode(F.array(*places)).alias("place"))
+            .where("place.value IS NOT NULL").select("place.*", "print"))
 
 
 def bucket_tiles(prints: DataFrame, max_bits: int, tile: int = TILE) -> DataFrame:
-    """Each fingerprint once for every tile it takes part in: ``segment``, ``value``, ``low``, ``high``, ``block``.
+    """Each row of :func:`buckets` once for every tile it takes part in, with ``low``, ``high`` and ``block``.
 
-    A bucket is a ``segment`` and its ``value``; a tile compares its blocks ``low`` and ``high``.
+    A tile compares the blocks ``low`` and ``high`` of a bucket.
     """
-    signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in ring_segments(max_bits)]
-    segments = F.explode(F.array(*(
-        F.struct(F.lit(i).alias("segment"), F.col("print").bitwiseAND(F.lit(m).cast("long")).alias("value"))
-        for i, m in enumerate(signed)))).alias("s")
-    rows = prints.select("print", "id", segments).select("s.segment", "s.value", "print", "id")
+    rows = buckets(prints, max_bits)
     crowded = written(rows.groupBy("segment", "value").agg(F.ceil(F.count("*") / tile).alias("blocks"))
                       .where("blocks > 1"), "crowded-buckets")
     blocks = F.coalesce("blocks", F.lit(1).cast("long"))
     dealt = (rows.join(crowded, ["segment", "value"], "left")
-             .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
+             .withColumn("block", F.pmod(F.xxhash64("print"), blocks))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))))
     return dealt.select("segment", "value", F.least("block", "other").alias("low"),
-                        F.greatest("block", "other").alias("high"), "block", "print", "id")
+                        F.greatest("block", "other").alias("high"), "block", "home", "print")
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int, tile: int = TILE) -> DataFrame:
-    """Links ``a``, ``b`` that connect the ids of all fingerprints within ``max_bits`` of each other.
+    """Links ``a``, ``b`` that connect all fingerprints within ``max_bits`` of each other.
 
-    ``prints`` has distinct values ``print`` and their ``id``.
+    ``prints`` has distinct values ``print``.
     """
     keys = ["segment", "value", "low", "high"]
 
@@ -153,13 +171,15 @@ def fingerprint_links(prints: DataFrame, max_bits: int, tile: int = TILE) -> Dat
             yield found(rest, np.array([0, len(rest)]))
 
     def found(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
-        segments, blocks = rows["segment"].to_numpy(), rows["block"].to_numpy()
-        values, ids = rows["print"].to_numpy().view(np.uint64), rows["id"].to_numpy()
-        links = [_links_in_tile(int(segments[a]), values[a:b], ids[a:b], blocks[a:b], max_bits)
-                 for a, b in zip(starts.tolist(), starts[1:].tolist()) if b - a > 1]
-        empty = np.empty(0, np.int64)
-        return pd.DataFrame({"a": np.concatenate([empty, *(x for x, _ in links)]),
-                             "b": np.concatenate([empty, *(x for _, x in links)])})
+        segments, blocks, homes = (rows[c].to_numpy() for c in ("segment", "block", "home"))
+        values = rows["print"].to_numpy().view(np.uint64)
+        hosts = np.r_[0, np.cumsum(homes)]
+        pairs = (np.diff(starts) > 1) & (hosts[starts[1:]] > hosts[starts[:-1]])  # someone at home, and someone else
+        links = [_links_in_tile(int(segments[a]), values[a:b], blocks[a:b], homes[a:b], max_bits)
+                 for a, b in zip(starts[:-1][pairs].tolist(), starts[1:][pairs].tolist())]
+        empty = np.empty(0, np.uint64)
+        return pd.DataFrame({"a": np.concatenate([empty, *(x for x, _ in links)]).view(np.int64),
+                             "b": np.concatenate([empty, *(x for _, x in links)]).view(np.int64)})
 
     return (bucket_tiles(prints, max_bits, tile).repartition(*keys).sortWithinPartitions(*keys, "block")
             .mapInPandas(search, "a long, b long"))
@@ -170,13 +190,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     """``id``, ``fingerprint`` (16 hex digits) and ``component``, the smallest id reachable by links.
 
     Texts without words have fingerprint zero and link like all others. One row for
-    each row of ``docs``; a row with a null id joins a component but never names it.
+    each row of ``docs``; a row with a null id joins a component but never names it, so a
+    component without any id has none.
     """
     prints = written(docs.select(F.col(id_col).cast("long").alias("id"),
                                  fingerprint(F.col(text_col), shingle_words).alias("print")), "fingerprints")
     classes = written(prints.groupBy("print").agg(F.min("id").alias("id")), "fingerprint-classes")
-    components = connected_components(fingerprint_links(classes.where("id IS NOT NULL"), max_bits))
-    named = (classes.join(components, classes["id"] == components["node"], "left")
-             .select("print", F.coalesce("component", "id").alias("component")))
-    return (prints.join(named, "print")
+    groups = connected_components(fingerprint_links(classes.select("print"), max_bits))
+    grouped = classes.join(groups, classes["print"] == groups["node"], "left").select(
+        "print", "id", F.coalesce("component", "print").alias("group"))
+    named = grouped.join(grouped.groupBy("group").agg(F.min("id").alias("component")), "group")
+    return (prints.join(named.select("print", "component"), "print")
             .select("id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -49,11 +51,34 @@ def test_fingerprint_links_are_complete(spark, tile):
             prints.add(int(b) ^ int(sum(1 << int(x) for x in rng.choice(62, rng.integers(1, 7), replace=False))))
     prints = sorted(prints)
     pairs = [(i, j) for i, a in enumerate(prints) for j, b in enumerate(prints[:i]) if (a ^ b).bit_count() <= 4]
-    table = spark.createDataFrame([(p, i) for i, p in enumerate(prints)], "print long, id long")
-    found = [(r["a"], r["b"]) for r in simhash.fingerprint_links(table, 4, tile).collect()]
+    number = {p: i for i, p in enumerate(prints)}
+    table = spark.createDataFrame([(p,) for p in prints], "print long")
+    found = [(number[r["a"]], number[r["b"]]) for r in simhash.fingerprint_links(table, 4, tile).collect()]
     assert plain_components(range(len(prints)), found) == plain_components(range(len(prints)), pairs)
 
 
+def test_fingerprint_equals_its_definition():
+    r = random.Random(12)
+    for _ in range(200):
+        text = "".join(r.choice(["a", "B", "É", "日", " ", "\n", "\t "]) for _ in range(r.randint(0, 60)))
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        expected = sum(1 << bit for bit in range(64) if sum(h >> bit & 1 for h in hashes) * 2 > len(hashes))
+        assert simhash.simhash(text, 4) == expected
+
+
+@pytest.mark.parametrize("max_bits", [0, 1, 3])
+def test_every_distance_has_complete_links(spark, max_bits):
+    prints = sorted({p ^ (1 << a) ^ (1 << b) for p in (0, 12345 << 20, -77) for a in range(0, 63, 9) for b in range(0, 63, 7)})
+    pairs = [(i, j) for i, a in enumerate(prints) for j, b in enumerate(prints[:i])
+             if ((a ^ b) & (1 << 64) - 1).bit_count() <= max_bits]
+    number = {p: i for i, p in enumerate(prints)}
+    found = simhash.fingerprint_links(spark.createDataFrame([(p,) for p in prints], "print long"), max_bits).collect()
+    assert plain_components(range(len(prints)), [(number[r["a"]], number[r["b"]]) for r in found]) == (
+        plain_components(range(len(prints)), pairs))
+
+
 def test_near_duplicates_of_odd_rows(spark):
     text = " ".join(f"word{i}" for i in range(200))
     rows = [(5, text), (3, text.upper()), (9, text + " more"), (4, None), (2, ""), (8, "short text"), (None, text)]
@@ -62,6 +87,9 @@ def test_near_duplicates_of_odd_rows(spark):
     assert got[5]["component"] == got[3]["component"] == 3
     assert got[4]["component"] == got[2]["component"] == 2 and got[4]["fingerprint"] == "0" * 16
     assert got[None]["component"] == 3 and got[8]["component"] == 8
+    nearly = docs.where("doc_id IS NULL OR doc_id = 9").unionByName(docs.where("doc_id = 8").withColumn("doc_id", F.lit(None)))
+    assert sorted((r["id"] is None, r["component"] or 0) for r in simhash.near_duplicates(nearly).collect()) == [
+        (False, 9), (True, 0), (True, 9)]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 

@@ -67,16 +67,23 @@ def test_chunked_counts_equal_whole_counts(model):
 def test_token_files_read_back(spark, odd, folder, tmp_path):
     with open(f"{folder}/word_bpe_49k.json", encoding="utf-8") as file:
         tokenizer = file.read()
-    parts = token_files.write_token_files(odd, str(tmp_path / "out"), tokenizer, end_id=2, parts=3)
-    index = token_files.token_index(parts)
-    rows = sorted(token_files.read_token_digests(spark, str(tmp_path / "out"), index).collect())
+    docs = odd.select("doc_id", "text", F.lit(7).alias("id")).union(spark.sql("SELECT NULL, 'no id', 7 UNION ALL SELECT 3, 'again', 7"))
+    out = str(tmp_path / "out")
+    parts = token_files.write_token_files(docs, out, tokenizer, end_id=2, task_bytes=9000, part_bytes=500).persist()
+    assert parts.count() > docs.count() // 4
+    found = token_files.read_token_digests(spark, out, token_files.token_index(parts)).orderBy("start").collect()
     library, start = Tokenizer.from_str(tokenizer), 0
-    assert len(rows) == len(ODD_TEXTS)
-    for row, text in zip(rows, ODD_TEXTS):
-        ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
-        assert (row["start"], row["n_tokens"]) == (start, len(ids))
-        assert row["ids_crc32"] == zlib.crc32(np.array(ids, "<u4").tobytes())
-        start += len(ids)
+    given = sorted(docs.collect(), key=lambda r: (r["doc_id"] is not None, r["doc_id"]))
+    assert [r["doc_id"] for r in found] == [r["doc_id"] for r in given]
+    texts = {r["doc_id"]: r["text"] or "" for r in given}
+    for row in found:
+        assert row["start"] == start
+        start += row["n_tokens"]
+        if row["doc_id"] != 3:
+            ids = [*library.encode(texts[row["doc_id"]], add_special_tokens=False).ids, 2]
+            assert (row["n_tokens"], row["ids_crc32"]) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+    nothing = token_files.write_token_files(docs.limit(0), str(tmp_path / "none"), tokenizer, end_id=2)
+    assert token_files.read_token_digests(spark, str(tmp_path / "none"), token_files.token_index(nothing)).count() == 0
 
 
 def plain_secrets(text):
