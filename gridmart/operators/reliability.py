@@ -82,6 +82,14 @@ def major_event_days(oms_validated: DataFrame, feeders: DataFrame, base: DataFra
         F.coalesce(F.col("saidi_minutes") > F.col("threshold_minutes"), F.lit(False)).alias("is_major_event"))
 
 
+ENERGY_MEASURES = ["energy_injected_mwh", "energy_billed_mwh", "estimated_technical_loss_mwh"]
+
+
+def usable_energy(energy_balance: DataFrame) -> DataFrame:
+    """Distinct energy rows without a missing value."""
+    return conform(energy_balance).dropna(subset=ENERGY_MEASURES).distinct()
+
+
 def feeder_loss_profile(energy: DataFrame, billing: DataFrame, customers: DataFrame, feeders: DataFrame) -> DataFrame:
     """Energy losses, collection and smart meters of each feeder that has a complete energy row.
 
@@ -89,10 +97,9 @@ def feeder_loss_profile(energy: DataFrame, billing: DataFrame, customers: DataFr
     """
     keys = ["feeder_id", "company_name"]
     injected, billed = F.col("energy_injected_mwh"), F.col("energy_billed_mwh")
-    measures = ["energy_injected_mwh", "energy_billed_mwh", "estimated_technical_loss_mwh"]
     revenues = ["revenue_billed_egp_m", "revenue_collected_egp_m"]
-    used, paid = (conform(feed).dropna(subset=columns).distinct().groupBy(*keys).agg(*(F.sum(c).alias(c) for c in columns))
-                  for feed, columns in ((energy, measures), (billing, revenues)))
+    used, paid = (rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in columns)) for rows, columns in (
+        (usable_energy(energy), ENERGY_MEASURES), (conform(billing).dropna(subset=revenues).distinct(), revenues)))
     meters = (customers.distinct().where("active = 1").groupBy("feeder_id")
               .agg((F.avg((F.col("meter_type") == "Smart").cast("double")) * 100).alias("smart_meter_pct")))
     lost = injected - billed - F.col("estimated_technical_loss_mwh")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.operators import audits, reports
+from gridmart.plans.batch import write_table
 from gridmart.plans.mart import KpiMart
 from gridmart.rules import DEFAULT_RULES, MartRules
 from gridmart.schemas import MART_TABLES
@@ -78,7 +79,7 @@ def read_published(spark: SparkSession, root: str, version: str | None = None) -
     version = version or store.current()
     if version is None:
         raise LookupError(f"no published mart under {root}")
-    return {name: spark.read.schema(schema).parquet(store.path(version, name))
+    return {name: spark.read.schema(schema).parquet(store.path(version, name)).select(schema.fieldNames())
             for name, schema in MART_TABLES.items()}
 
 
@@ -120,7 +121,7 @@ def mart_refresh(spark: SparkSession, data_dir: str, mart_root: str,
             raise MartAuditError(violations, found_path, counts)
         # The tables are independent; Spark runs jobs from several threads side by side.
         with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
-            writes = [pool.submit(df.write.parquet, store.path(version, name))
+            writes = [pool.submit(write_table, df, store.path(version), name)
                       for name, df in tables.items()]
             for write in writes:
                 write.result()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmart.operators import accounting, audits, checks, register, reliability, reports
+from gridmart.operators import accounting, audits, checks, register, reliability, reports, rollup, shifts, timelines
 from gridmart.plans import batch, exports, refresh, reporting
 from gridmart.plans.mart import KpiMart
 from gridmart.session import fresh_dir
@@ -308,6 +308,44 @@ def reporting_pack(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return reporting.reporting_pack(spark, f"{out}/mart", f"{out}/reports")
 
 
+# ------------------------------------------------------------ events on the time line
+def outage_link_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely SCADA event behind each report that came without a link."""
+    m = _mart(spark, data_dir)
+    return timelines.outage_link_recovery(m.oms_validated, m.scada_validated)
+
+
+def concurrent_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most outages that each company had open at the same time, and when."""
+    return timelines.concurrent_outages(_mart(spark, data_dir).scada_validated)
+
+
+def outage_episodes(spark: SparkSession, data_dir: str, gap_minutes: int = 60) -> DataFrame:
+    """Trips of a feeder that overlap or follow closely, merged into episodes."""
+    return timelines.outage_episodes(_mart(spark, data_dir).scada_validated, gap_minutes)
+
+
+# ------------------------------------------------------------ periods and trends
+def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPIs by month, quarter and overall, for each company, region type and the whole country."""
+    m = _mart(spark, data_dir)
+    return rollup.kpi_rollup(m.fact_monthly_outages, m.fact_monthly_commercial, m.customer_base)
+
+
+def restoration_time_quantiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a summary of outage durations for each company and month, and answer all periods from the summaries."""
+    m, path = _mart(spark, data_dir), f"{out_dir or fresh_dir(spark, 'restoration_times')}/duration_summaries"
+    summaries = rollup.duration_summaries(m.oms_validated, m.feeder_lookup)
+    summaries.write.parquet(path)
+    return rollup.restoration_time_quantiles(spark.read.schema(summaries.schema).parquet(path))
+
+
+def loss_change_points(spark: SparkSession, data_dir: str, penalty: float = 5.0) -> DataFrame:
+    """Months in which a feeder's losses shifted for good."""
+    m = _mart(spark, data_dir)
+    return shifts.loss_change_points(m.raw.energy_balance, m.feeder_lookup, penalty)
+
+
 # ------------------------------------------------------------ SQL over the views
 COMPANY_KPIS_SQL = (
     "SELECT * FROM vw_company_monthly_kpis WHERE company_name = ? ORDER BY month, region_type"

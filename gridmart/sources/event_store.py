@@ -8,14 +8,12 @@ is never seen, and nothing is deleted. Late rows go to the month of their event.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridmart.rules import VALID
-from gridmart.sources.storage import VersionedFolder, list_names
+from gridmart.sources.storage import VersionedFolder, list_names, write_by_month
 
 
 class EventStore:
@@ -30,23 +28,19 @@ class EventStore:
         return VersionedFolder(self.spark, f"{self.root}/loads/{delivery}")
 
     def load(self, delivery: str, rows: DataFrame) -> None:
-        """Add a delivery, or replace it if it was loaded before.
-
-        Rows are gathered by month before the write, so that a month gets few files;
-        adaptive execution divides a month that is too large for one task.
-        """
+        """Add a delivery, or replace it if it was loaded before."""
         folder = self._loads(delivery)
         version = folder.new_version()
-        (rows.select(self.schema.fieldNames()).hint("rebalance", "month")
-         .write.partitionBy("month").parquet(folder.path(version)))
+        write_by_month(rows.select(self.schema.fieldNames()), folder.path(version))
         folder.commit(version)
 
     def read(self) -> DataFrame:
-        """All rows of the table; a filter on ``month`` opens that month's folders alone."""
+        """All rows of the table in one scan; a filter on ``month`` opens that month's folders alone."""
         deliveries = [self._loads(name) for name in list_names(self.spark, f"{self.root}/loads")]
         current = [f.path(f.current()) for f in deliveries if f.current()]
-        parts = [self.spark.read.schema(self.schema).parquet(path).select(self.schema.fieldNames()) for path in current]
-        return reduce(DataFrame.unionAll, parts) if parts else self.spark.createDataFrame([], self.schema)
+        if not current:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*current).select(self.schema.fieldNames())
 
 
 def month_summary(table_name: str, events: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -42,6 +42,29 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, unpacked if its name says that it is compressed; None if it is empty."""
+    jvm = spark.sparkContext._jvm
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(p)
+    lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(
+        codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        return lines.readLine()
+    finally:
+        lines.close()
+
+
+def write_by_month(events: DataFrame, path: str) -> None:
+    """Write rows in one folder for each ``month``, those without a month in a folder of their own.
+
+    Rows are gathered by month before the write, so that a month gets few files;
+    adaptive execution divides a month that is too large for one task.
+    """
+    events.hint("rebalance", "month").write.partitionBy("month").parquet(path)
+
+
 class VersionedFolder:
     """A folder holding numbered versions of a set of tables."""
 
