@@ -15,9 +15,14 @@ from gridmart.llm.components import written
 from gridmart.llm.queries import PIECE_MODEL, tokenizer_file, line_field
 
 
+#: Words that a document needs; short ones are as good as long ones if their lines are.
+MIN_WORDS = 10
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return docs.where(line_labelling.quality(F.col("text"), line_field(spark, docs, data_dir))["kept"])
+    verdict = line_labelling.quality(F.col("text"), line_field(spark, docs, data_dir), min_words=MIN_WORDS)
+    return docs.where(verdict["kept"])
 
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
