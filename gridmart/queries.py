@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmart.operators import accounting, audits, checks, register, reliability, reports, rollup, shifts, timelines
-from gridmart.plans import batch, exports, refresh, reporting
+from gridmart.operators import accounting, audits, checks, formulas, register, reliability, reports, rollup, shifts, timelines
+from gridmart.plans import batch, exports, refresh, reporting, versions
 from gridmart.plans.mart import KpiMart
 from gridmart.session import fresh_dir
+from gridmart.sources.tables import RawFeeds
 
 
 def _mart(spark: SparkSession, data_dir: str) -> KpiMart:
@@ -346,6 +347,25 @@ def loss_change_points(spark: SparkSession, data_dir: str, penalty: float = 5.0)
     return shifts.loss_change_points(m.raw.energy_balance, m.feeder_lookup, penalty)
 
 
+# ------------------------------------------------------------ versions of the mart
+def mart_incremental_refresh(spark: SparkSession, data_dir: str, cutoff: str = "2026-01-01 00:00:00",
+                             root: str | None = None) -> DataFrame:
+    """Publish the mart as of ``cutoff``, refresh the months that later arrivals touch, and return the new version."""
+    published = versions.MartVersions(spark, root or fresh_dir(spark, "mart_versions"))
+    versions.publish_before_and_after(published, RawFeeds.load(spark, data_dir), cutoff)
+    return published.read()
+
+
+def mart_version_diff(spark: SparkSession, data_dir: str, first_cutoff: str = "2025-07-01 00:00:00",
+                      second_cutoff: str = "2026-01-01 00:00:00", root: str | None = None) -> DataFrame:
+    """What changed in the mart from what was received before the first cutoff to the second."""
+    published = versions.MartVersions(spark, root or fresh_dir(spark, "mart_versions"))
+    earlier, later = sorted([first_cutoff, second_cutoff])
+    versions.publish_before_and_after(published, RawFeeds.load(spark, data_dir), earlier, later)
+    newest = published.current()
+    return published.diff(*((newest - 1, newest) if first_cutoff <= second_cutoff else (newest, newest - 1)))
+
+
 # ------------------------------------------------------------ SQL over the views
 COMPANY_KPIS_SQL = (
     "SELECT * FROM vw_company_monthly_kpis WHERE company_name = ? ORDER BY month, region_type"
@@ -362,3 +382,9 @@ def sql_query(spark: SparkSession, data_dir: str, sql: str = COMPANY_KPIS_SQL,
     m = _mart(spark, data_dir)
     reports.register_views(m.kpi_monthly_company, m.company_benchmark)
     return reports.sql_query(spark, sql, [reports.DEFAULT_COMPANY] if args is None else args)
+
+
+def kpi_sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the KPI formulas callable from SQL, and apply them to each feeder and month."""
+    m = _mart(spark, data_dir)
+    return formulas.feeder_kpis(m.feeder_monthly_outages, m.raw.energy_balance)
