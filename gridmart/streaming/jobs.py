@@ -43,7 +43,7 @@ def read_landing(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
-def _trigger(writer, available_now: bool, interval: str):
+def trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
@@ -62,7 +62,7 @@ def start_scada_validation(spark: SparkSession, landing: str, table_path: str, c
     events = read_landing(spark, landing, SCADA_EVENTS, max_files_per_trigger)
     writer = (validation.validate_scada(events, rules).writeStream.format("parquet")
               .outputMode("append").option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start(table_path)
+    return trigger(writer, available_now, interval).start(table_path)
 
 
 def start_oms_validation(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
@@ -73,7 +73,7 @@ def start_oms_validation(spark: SparkSession, landing: str, table_path: str, che
     reports = read_landing(spark, landing, OMS_REPORTS, max_files_per_trigger)
     writer = (validation.validate_oms(reports, rules).writeStream.format("parquet")
               .outputMode("append").option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start(table_path)
+    return trigger(writer, available_now, interval).start(table_path)
 
 
 def read_validated(spark: SparkSession, table_path: str, kind: str) -> DataFrame:
@@ -123,7 +123,7 @@ def start_outage_fact_stream(spark: SparkSession, landing: str, feeder_master: D
 
     writer = (sums.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start()
+    return trigger(writer, available_now, interval).start()
 
 
 def read_current(spark: SparkSession, root: str, table: str, schema: StructType) -> DataFrame:
@@ -254,7 +254,7 @@ def start_kpi_mart_stream(spark: SparkSession, scada_landing: str, oms_landing:
 
     writer = (sums.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start()
+    return trigger(writer, available_now, interval).start()
 
 
 def read_current_mart(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
