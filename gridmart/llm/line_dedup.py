@@ -40,6 +40,19 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     return spread.where(~near).select("line").unionByName(exact.select("line"))
 
 
+def _with_widespread(docs: DataFrame, own: DataFrame, min_sites: int, id_col: str) -> DataFrame:
+    """Each row as struct ``row``, with the hashes ``lines`` of its widespread lines, null if it has none.
+
+    ``own`` has a ``line`` hash for each line of each document, with its ``key`` and ``site``.
+    """
+    widespread = written(boilerplate_lines(own.select("line", "site"), min_sites), "boilerplate-lines")
+    marked = written(own.join(widespread, "line").groupBy("key").agg(F.collect_set("line").alias("lines")),
+                     "boilerplate-marks")
+    # The text travels once, inside its row, and by the same join at every size.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
+    return rows.join(marked.hint("merge"), F.col("id").eqNullSafe(F.col("key")), "left")
+
+
 def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, id_col: str = "doc_id", text_col: str = "text",
                        site_col: str = "source") -> DataFrame:
     """Each row as struct ``row``, with its ``clean`` text and ``n_removed`` lines.
@@ -52,12 +65,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, id_col: str
     own = docs.select(F.col(id_col).alias("key"), F.col(site_col).cast("string").alias("site"),
                       F.explode(_lines(F.col(text_col))).alias("text"))
     lines = own.where(F.col("text").rlike(WORDED)).select("key", "site", F.xxhash64("text").alias("line"))
-    widespread = written(boilerplate_lines(lines.select("line", "site"), min_sites), "boilerplate-lines")
-    marked = written(lines.join(widespread, "line").groupBy("key").agg(F.collect_set("line").alias("lines")),
-                     "boilerplate-marks")
-    # The text travels once, inside its row, and by the same join at every size.
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
-    found = rows.join(marked.hint("merge"), F.col("id").eqNullSafe(F.col("key")), "left")
+    found = _with_widespread(docs, lines, min_sites, id_col)
     text = F.col("row")[text_col]
     kept = F.filter(_lines(text), lambda x: ~F.array_contains("lines", F.xxhash64(x)))
     clean = F.when(F.col("lines").isNotNull(), F.array_join(kept, "\n"))
@@ -65,3 +73,26 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, id_col: str
     return (found.withColumn("clean", clean)
             .withColumn("clean", F.when(F.col("clean").rlike(WORDED), F.col("clean")).otherwise(text))
             .select("row", "clean", F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed")))
+
+
+def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, id_col: str = "doc_id", text_col: str = "text",
+                        site_col: str = "source") -> DataFrame:
+    """Each row as struct ``row``, with its ``clean`` text and ``n_removed`` lines; every shared line goes.
+
+    Spaces, tabs and carriage returns around a line don't count when lines are compared, and
+    lines of nothing else stay. A text that loses all lines is empty; a null text stays null.
+    """
+    def bare(line: Column) -> Column:
+        return F.trim(line, F.lit(" \t\r"))
+
+    own = docs.select(F.col(id_col).alias("key"), F.col(site_col).cast("string").alias("site"),
+                      F.explode(_lines(F.col(text_col))).alias("text")).withColumn("text", bare(F.col("text")))
+    lines = own.where("text != ''").select("key", "site", F.xxhash64("text").alias("line"))
+    found = _with_widespread(docs, lines, min_sites, id_col)
+    text = F.col("row")[text_col]
+    kept = F.filter(_lines(text), lambda x: ~F.array_contains("lines", F.xxhash64(bare(x))))
+    cleaned = F.when(F.col("lines").isNotNull() & text.isNotNull(), kept)
+    return found.withColumn("kept", cleaned).select(
+        "row", F.when(F.col("kept").isNull(), text).otherwise(F.array_join("kept", "\n")).alias("clean"),
+        F.coalesce(F.when(F.col("kept").isNotNull(), F.size(_lines(text)) - F.size("kept")), F.lit(0)).cast("long")
+        .alias("n_removed"))

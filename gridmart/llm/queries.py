@@ -75,6 +75,12 @@ def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("row.doc_id", "n_removed", F.col("clean").alias("text"))
 
 
+def shared_line_removal(spark: SparkSession, data_dir: str, min_sources: int = line_dedup.MIN_SITES) -> DataFrame:
+    """Documents without any line that documents of ``min_sources`` or more sources carry."""
+    cleaned = line_dedup.remove_shared_lines(_table(spark, data_dir, "documents"), min_sources)
+    return cleaned.select("row.doc_id", F.col("clean").alias("text"), F.col("n_removed").alias("lines_removed"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of each document and its group of near-duplicates, named by the smallest id."""
     groups = simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=4, max_bits=4)

@@ -138,6 +138,16 @@ def test_shared_lines_go_from_texts_that_are_mostly_shared(spark):
     assert all(got[i] == (text, 0) for i, text, *_ in rows if i not in (10, 11))
 
 
+def test_every_shared_line_goes(spark):
+    rows = [(i, f"Own {i}\r\n \tShared  line\r\n\n{'Shared  line' if i % 2 else 'shared line'}", "en", f"site{i % 9}", 1)
+            for i in range(18)]
+    rows += [(20, "Shared  line", "en", None, 1), (21, None, "en", "x", 1), (22, "", "en", "x", 1), (23, "Shared line\n", "en", "x", 1)]
+    docs = spark.createDataFrame(rows, DOCS)
+    got = {r["row"]["doc_id"]: (r["clean"], r["n_removed"]) for r in line_dedup.remove_shared_lines(docs, 9).collect()}
+    assert got[0] == ("Own 0\r\n", 2) and got[1] == ("Own 1\r\n", 2)
+    assert got[20] == ("", 1) and got[21] == (None, 0) and got[22] == ("", 0) and got[23] == ("Shared line\n", 0)
+
+
 def test_exact_site_counts_decide_at_the_threshold(spark):
     rows = [(n, site) for n in range(1, 20) for site in range(n)] * 3
     lines = spark.createDataFrame(rows, "line long, n long").select("line", F.col("n").cast("string").alias("site"))
