@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmart.functions import average_rank, pct
+from gridmart.functions import pct
 from gridmart.rules import VALID
 from gridmart.sources.tables import conform
 
@@ -31,26 +31,57 @@ def cause_breakdown(oms_validated: DataFrame, scada_events: DataFrame, feeders:
                     base: DataFrame) -> DataFrame:
     """Outages, customer minutes and mean duration per month, company, region and cause.
 
-    Reports without a link, a known event or a cause are ``unattributed``. Those without a
-    link never enter the join, so they don't meet on one key.
+    Reports are summed per month, feeder and linked event before they meet events and
+    feeders. Those without a link, a known event or a cause are ``unattributed``; the ones
+    without a link never enter the join with events, so they don't meet on one key.
     """
-    reports = counted_reports(oms_validated, feeders).select(
-        "month", "company_name", "region_type", "oms_report_id", "reported_duration_min", "linked_scada_event_id",
-        (F.col("customers_interrupted") * F.col("reported_duration_min")).alias("minutes"))
-    is_linked = F.coalesce(F.col("linked_scada_event_id") != "", F.lit(False))
-    causes = event_causes(scada_events).withColumnRenamed("scada_event_id", "linked_scada_event_id")
-    linked = reports.where(is_linked).join(causes, "linked_scada_event_id", "left")
-    labelled = linked.unionByName(reports.where(~is_linked).withColumn("cause", F.lit(None).cast("string")))
-    totals = (labelled.withColumn("cause", F.coalesce("cause", F.lit(UNATTRIBUTED)))
-              .groupBy("month", "company_name", "region_type", "cause")
-              .agg(F.count("oms_report_id").alias("outage_events"),
-                   F.coalesce(F.sum("minutes"), F.lit(0.0)).cast("double").alias("customer_minutes_interrupted"),
-                   F.avg("reported_duration_min").alias("mean_duration_min")))
-    saidi = F.try_divide("customer_minutes_interrupted", "total_customers") / 60
+    link = F.when(F.col("linked_scada_event_id") != "", F.col("linked_scada_event_id"))
+    sums = (oms_validated.where(F.col("validation_flag") == VALID)
+            .groupBy("month", "company_name", "feeder_id", link.alias("scada_event_id")).agg(
+                F.count("oms_report_id").alias("events"), F.count("reported_duration_min").alias("timed"),
+                F.sum("reported_duration_min").alias("duration"),
+                F.sum(F.col("customers_interrupted") * F.col("reported_duration_min")).alias("minutes")))
+    linked = sums.where("scada_event_id IS NOT NULL").join(event_causes(scada_events), "scada_event_id", "left")
+    labelled = linked.unionByName(sums.where("scada_event_id IS NULL").withColumn("cause", F.lit(None).cast("string")))
+    measures = ["events", "timed", "duration", "minutes"]
+    keys = ["month", "company_name", "cause"]
+    per_feeder = (labelled.withColumn("cause", F.coalesce("cause", F.lit(UNATTRIBUTED))).groupBy(*keys, "feeder_id")
+                  .agg(*(F.sum(m).alias(m) for m in measures)))
+    dims = feeders.where(F.col("region_type").isNotNull()).select("feeder_id", "company_name", "region_type")
+    totals = (per_feeder.join(dims, ["feeder_id", "company_name"]).groupBy(*keys, "region_type")
+              .agg(*(F.sum(m).alias(m) for m in measures))
+              .withColumn("minutes", F.coalesce("minutes", F.lit(0.0))))
     return (totals.join(base.select("company_name", "region_type", "total_customers"),
                         ["company_name", "region_type"], "left")
-            .select("month", "company_name", "region_type", "cause", "outage_events", "customer_minutes_interrupted",
-                    "mean_duration_min", saidi.alias("saidi_hours_per_customer")))
+            .select("month", "company_name", "region_type", "cause", F.col("events").alias("outage_events"),
+                    F.col("minutes").alias("customer_minutes_interrupted"),
+                    F.try_divide("duration", "timed").alias("mean_duration_min"),
+                    (F.try_divide("minutes", "total_customers") / 60).alias("saidi_hours_per_customer")))
+
+
+#: Ranges of values that the feeders of one company are ranked in side by side.
+RANK_RANGES = 200
+
+
+def spread_ranks(rows: DataFrame, group: str, value: str, ranges: int = RANK_RANGES) -> DataFrame:
+    """Tie-averaged rank of each distinct ``value`` of a group, ascending, as ``group``, ``value`` and ``rank``.
+
+    Equal values are counted first. The others are dealt into ranges, which are ranked
+    apart; each range starts from the number of rows in the ranges before it. So no task
+    sorts a whole group. NULL values have no rank.
+    """
+    counts = rows.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count("*").alias("n"))
+    cuts = [i / ranges for i in range(1, ranges)]
+    edges = counts.groupBy(F.col(group).alias("g")).agg(F.percentile_approx(value, cuts, F.lit(20 * ranges)).alias("edges"))
+    placed = counts.join(edges, F.col(group).eqNullSafe(F.col("g"))).select(
+        group, value, "n", F.size(F.filter("edges", lambda e: e < F.col(value))).alias("range"))
+    before = Window.partitionBy(group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy(group, "range").agg(F.sum("n").alias("rows")).select(
+        F.col(group).alias("g"), F.col("range").alias("r"), F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
+    in_range = Window.partitionBy(group, "range").orderBy(value)
+    last = F.col("start") + F.sum("n").over(in_range)
+    return (placed.join(starts, F.col(group).eqNullSafe(F.col("g")) & (F.col("range") == F.col("r")))
+            .select(group, value, (last - (F.col("n") - 1) / 2).alias("rank")))
 
 
 def feeder_reliability_ranking(feeder_outages: DataFrame, feeders: DataFrame) -> DataFrame:
@@ -62,16 +93,22 @@ def feeder_reliability_ranking(feeder_outages: DataFrame, feeders: DataFrame) ->
         "feeder_id", "company_name", "connected_customers",
         F.coalesce("events", F.lit(0)).cast("long").alias("outage_events"),
         F.coalesce("minutes", F.lit(0.0)).alias("customer_minutes_interrupted"))
-    return (rows.withColumn("saidi_hours_ytd", F.col("customer_minutes_interrupted") / customers / 60)
-            .withColumn("saidi_rank", average_rank("saidi_hours_ytd", partition_by=["company_name"]))
-            .withColumn("outage_rank", average_rank("outage_events", partition_by=["company_name"])))
+    ranked = rows.withColumn("saidi_hours_ytd", F.col("customer_minutes_interrupted") / customers / 60)
+    for value, name in (("saidi_hours_ytd", "saidi_rank"), ("outage_events", "outage_rank")):
+        ranks = spread_ranks(ranked, "company_name", value).toDF("company", "value", name)
+        same = F.col("company_name").eqNullSafe(F.col("company")) & (F.col(value) == F.col("value"))
+        ranked = ranked.join(ranks, same, "left").drop("company", "value")
+    return ranked
 
 
 def major_event_days(oms_validated: DataFrame, feeders: DataFrame, base: DataFrame) -> DataFrame:
     """Daily SAIDI per company and region, and the days above the 2.5 beta threshold of IEEE 1366."""
     keys = ["company_name", "region_type"]
-    daily = (counted_reports(oms_validated, feeders).groupBy(*keys, "outage_date")
-             .agg(F.sum(F.col("customers_interrupted") * F.col("reported_duration_min")).alias("minutes"))
+    own = (oms_validated.where(F.col("validation_flag") == VALID).groupBy("feeder_id", "company_name", "outage_date")
+           .agg(F.sum(F.col("customers_interrupted") * F.col("reported_duration_min")).alias("minutes")))
+    dims = feeders.where(F.col("region_type").isNotNull()).select("feeder_id", *keys)
+    daily = (own.join(dims, ["feeder_id", "company_name"]).groupBy(*keys, "outage_date")
+             .agg(F.sum("minutes").alias("minutes"))
              .join(base.select(*keys, "total_customers"), keys)
              .select(*keys, "outage_date", F.try_divide("minutes", "total_customers").alias("saidi_minutes"))
              .where("saidi_minutes > 0"))

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmart.operators import accounting, audits, checks, formulas, register, reliability, reports, rollup, shifts, timelines
-from gridmart.plans import batch, exports, refresh, reporting, versions
+from gridmart.operators import (accounting, audits, checks, forecast, formulas, register, reliability, reports, rollup, shifts,
+                                timelines)
+from gridmart.plans import batch, exports, refresh, regulator, reporting, versions
 from gridmart.plans.mart import KpiMart
 from gridmart.session import fresh_dir
 from gridmart.sources.tables import RawFeeds
@@ -347,6 +348,17 @@ def loss_change_points(spark: SparkSession, data_dir: str, penalty: float = 5.0)
     return shifts.loss_change_points(m.raw.energy_balance, m.feeder_lookup, penalty)
 
 
+def feeder_outage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected outages of each feeder in the last quarter, beside those that came."""
+    m = _mart(spark, data_dir)
+    return forecast.feeder_outage_forecast(m.feeder_monthly_outages, m.feeder_lookup)
+
+
+def regulatory_return(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The annual reliability return per company, stored with the outages and event days behind it."""
+    return regulator.regulatory_return(spark, _mart(spark, data_dir), out_dir or fresh_dir(spark, "regulatory_return"))
+
+
 # ------------------------------------------------------------ versions of the mart
 def mart_incremental_refresh(spark: SparkSession, data_dir: str, cutoff: str = "2026-01-01 00:00:00",
                              root: str | None = None) -> DataFrame:
