@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 SPACE = "▁"
-CHUNK_CHARS = 50_000
+CHUNK_CHARS = 10_000
 OVERLAP_CHARS = 200
 
 
