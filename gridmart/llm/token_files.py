@@ -94,7 +94,7 @@ class _PartWriter:
         self.part, self.dtype = part, np.dtype(dtype)
         self.own = f"{self.folder}/attempt-{attempt}-{part:010d}"
         self.doc_ids, self.ends, self.size = [], [0], 0
-        self.file = self.store.open_output_stream(f"{self.own}.ids", compression=None)
+        self.file = self.store.open_output_stream(f"{self.own}.ids", compression=None, buffer_size=1 << 20)
 
     def add(self, doc_id: int, ids: bytes) -> None:
         self.file.write(ids)
@@ -118,9 +118,10 @@ def write_token_files(docs: DataFrame, out_dir: str, tokenizer_json: str, end_id
 
     ``out_dir`` is a new folder, a path or URI that every executor reaches. A null text
     counts as empty, so that its document has the end id alone; documents without an id
-    come first, and repeated ids stay side by side. Each task takes a range of ids and begins another part whenever one has ``part_bytes``
-    of ids. Parts get their names when they are whole, so a task that runs twice leaves one
-    copy. The rows returned, one a part, are ``part``, ``n_docs`` and ``n_tokens``.
+    come first, and repeated ids stay side by side. Each task takes a range of ids and begins
+    another part whenever one has ``part_bytes`` of ids. Parts get their names when they are
+    whole, so a task that runs twice leaves one copy. The rows returned, one a part, are
+    ``part``, ``n_docs`` and ``n_tokens``.
     """
     vocabulary = Tokenizer.from_str(tokenizer_json).get_vocab_size(with_added_tokens=True)
     id_type = "<u2" if max(vocabulary, end_id + 1) <= 1 << 16 else "<u4"
