@@ -72,15 +72,15 @@ def spread_ranks(rows: DataFrame, group: str, value: str, ranges: int = RANK_RAN
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count("*").alias("n"))
     cuts = [i / ranges for i in range(1, ranges)]
-    edges = counts.groupBy(F.col(group).alias("g")).agg(F.percentile_approx(value, cuts, F.lit(20 * ranges)).alias("edges"))
-    placed = counts.join(edges, F.col(group).eqNullSafe(F.col("g"))).select(
+    edges = counts.groupBy(F.col(group).alias("of_group")).agg(F.percentile_approx(value, cuts, F.lit(20 * ranges)).alias("edges"))
+    placed = counts.join(edges, F.col(group).eqNullSafe(F.col("of_group"))).select(
         group, value, "n", F.size(F.filter("edges", lambda e: e < F.col(value))).alias("range"))
     before = Window.partitionBy(group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy(group, "range").agg(F.sum("n").alias("rows")).select(
-        F.col(group).alias("g"), F.col("range").alias("r"), F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
+        F.col(group).alias("of_group"), F.col("range").alias("of_range"), F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
     in_range = Window.partitionBy(group, "range").orderBy(value)
     last = F.col("start") + F.sum("n").over(in_range)
-    return (placed.join(starts, F.col(group).eqNullSafe(F.col("g")) & (F.col("range") == F.col("r")))
+    return (placed.join(starts, F.col(group).eqNullSafe(F.col("of_group")) & (F.col("range") == F.col("of_range")))
             .select(group, value, (last - (F.col("n") - 1) / 2).alias("rank")))
 
 
