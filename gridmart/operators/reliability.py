@@ -74,7 +74,7 @@ def spread_ranks(rows: DataFrame, group: str, value: str, ranges: int = RANK_RAN
     cuts = [i / ranges for i in range(1, ranges)]
     edges = counts.groupBy(F.col(group).alias("of_group")).agg(F.percentile_approx(value, cuts, F.lit(20 * ranges)).alias("edges"))
     placed = counts.join(edges, F.col(group).eqNullSafe(F.col("of_group"))).select(
-        group, value, "n", F.size(F.filter("edges", lambda e: e < F.col(value))).alias("range"))
+        group, value, "n", F.coalesce(F.size(F.filter("edges", lambda e: e < F.col(value))), F.lit(0)).alias("range"))
     before = Window.partitionBy(group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy(group, "range").agg(F.sum("n").alias("rows")).select(
         F.col(group).alias("of_group"), F.col("range").alias("of_range"), F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
