@@ -15,7 +15,6 @@ whole token stream by a prefix sum over the parts, one number a part.
 from __future__ import annotations
 
 import os
-import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,6 +29,8 @@ from tokenizers import Tokenizer
 
 #: Words remembered in each Python worker before it starts afresh.
 REMEMBERED_WORDS = 900_000
+#: Words that the library encodes in one call, and what stands between them.
+WORDS_A_CALL, SEPARATOR = 256, "="
 #: Text that a task encodes, and ids after which it begins another part, in bytes.
 TASK_BYTES, PART_BYTES = 64 << 20, 64 << 20
 _PARTS = "part long, n_docs long, n_tokens long"
@@ -39,17 +40,35 @@ _NO_ID = -(1 << 63)
 class WordwiseEncoder:
     """Ids of texts by a tokenizer that drops white space, so that words are encoded alone.
 
-    The library encodes each distinct word once; the ids of a text are those of its words.
+    The library encodes each distinct word once, many in one call: they stand in a line, with a
+    separator that always is one id of its own. The ids of a text are those of its words.
     """
 
     def __init__(self, tokenizer_json: str, id_type: str):
         self.library = Tokenizer.from_str(tokenizer_json)
         self.id_type = np.dtype(id_type)
         self._known: dict[str, bytes] = {}
-        if self.library.encode("a a\nb", add_special_tokens=False).ids != [
-                i for w in ("a", "a", "b") for i in self.library.encode(w, add_special_tokens=False).ids]:
+        (self.separator,) = self._ids(SEPARATOR)
+        if self._ids(f"a a\nb {SEPARATOR} a") != [
+                i for w in ("a", "a", "b", SEPARATOR, "a") for i in self._ids(w)]:
             raise ValueError("the tokenizer does not encode words alone")
 
+    def _ids(self, text: str) -> list[int]:
+        return self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words."""
+        ids = np.array(self._ids(f" {SEPARATOR} ".join(words)), self.id_type)
+        ends = np.flatnonzero(ids == self.separator)
+        if len(ends) == len(words) - 1:
+            size, flat = self.id_type.itemsize, ids.tobytes()
+            starts = [0, *((ends + 1) * size).tolist()]
+            for word, start, end in zip(words, starts, [*(ends * size).tolist(), len(flat)]):
+                self._known[word] = flat[start:end]
+        else:  # a word has the separator's id itself
+            for word in words:
+                self._known[word] = np.array(self._ids(word), self.id_type).tobytes()
+
     def encode_batch(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
             words = text.replace("\n", " ").split(" ")
@@ -59,10 +78,8 @@ class WordwiseEncoder:
                     self._known.clear()
                     new = set(words)
                 new = list(new)
-                found = self.library.encode_batch_fast(new, add_special_tokens=False)
-                for word, encoding in zip(new, found):
-                    ids = encoding.ids
-                    self._known[word] = struct.pack(f"<{len(ids)}{self.id_type.char}", *ids)
+                for low in range(0, len(new), WORDS_A_CALL):
+                    self._learn(new[low:low + WORDS_A_CALL])
             yield b"".join(map(self._known.__getitem__, words))
 
 
