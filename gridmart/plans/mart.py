@@ -4,8 +4,8 @@
 DataFrame; nothing runs until a report or a sink asks for rows. A single
 query recomputes whatever it needs from the raw feeds, pruned to the columns
 it uses. The batch build instead writes each intermediate once and builds the
-next stage from the written copy (see ``plans.batch``), and the refresh holds
-the company-level tables for its audits and writes (see ``plans.refresh``).
+next stage from the written copy, and the audits read the company-level tables
+from written copies (see ``plans.batch``).
 """
 
 from __future__ import annotations

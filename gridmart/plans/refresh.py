@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.operators import audits, reports
-from gridmart.plans.batch import write_table
+from gridmart.plans.batch import with_stored_tables, write_table
 from gridmart.plans.mart import KpiMart
 from gridmart.rules import DEFAULT_RULES, MartRules
 from gridmart.schemas import MART_TABLES
@@ -99,36 +99,26 @@ def mart_refresh(spark: SparkSession, data_dir: str, mart_root: str,
     below ``mart_root``. Otherwise returns the row counts of the main tables of the
     newly published version.
     """
-    mart = KpiMart.load(spark, data_dir, rules)
-    # The company-level tables (company x month rows) feed several audits and
-    # the write; keeping them for the duration of the refresh computes them
-    # from the raw events once. Row-level tables are never held.
-    company_level = [mart.fact_monthly_outages, mart.fact_monthly_commercial,
-                     mart.kpi_monthly_company, mart.company_benchmark]
-    for df in company_level:
-        df.persist()
-    try:
-        tables = conform_tables(mart)
-        store = VersionedFolder(spark, mart_root)
-        version = store.new_version()
-        found_path = f"{store.root}/audit_violations/{version}"
-        found = run_audits(tables, audits.VALIDATED_MIRRORS)
-        found.write.parquet(found_path)
-        violations = spark.read.schema(found.schema).parquet(found_path)
-        # One row for each table and check, however many rows they found.
-        counts = violations.groupBy(*violations.columns[:2]).count().orderBy(*violations.columns[:2]).collect()
-        if counts:
-            raise MartAuditError(violations, found_path, counts)
-        # The tables are independent; Spark runs jobs from several threads side by side.
-        with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
-            writes = [pool.submit(write_table, df, store.path(version), name)
-                      for name, df in tables.items()]
-            for write in writes:
-                write.result()
-        store.commit(version)
-    finally:
-        for df in company_level:
-            df.unpersist()
+    store = VersionedFolder(spark, mart_root)
+    version = store.new_version()
+    # The company-level tables feed several audits and the write, so they are built once.
+    # Row-level tables are written only after the audits.
+    tables = conform_tables(with_stored_tables(KpiMart.load(spark, data_dir, rules), f"{store.root}/audited/{version}"))
+    found_path = f"{store.root}/audit_violations/{version}"
+    found = run_audits(tables, audits.VALIDATED_MIRRORS)
+    found.write.parquet(found_path)
+    violations = spark.read.schema(found.schema).parquet(found_path)
+    # One row for each table and check, however many rows they found.
+    counts = violations.groupBy(*violations.columns[:2]).count().orderBy(*violations.columns[:2]).collect()
+    if counts:
+        raise MartAuditError(violations, found_path, counts)
+    # The tables are independent; Spark runs jobs from several threads side by side.
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        writes = [pool.submit(write_table, df, store.path(version), name)
+                  for name, df in tables.items()]
+        for write in writes:
+            write.result()
+    store.commit(version)
 
     register_published_views(spark, read_published(spark, mart_root, version))
     return published_row_counts(spark, mart_root)

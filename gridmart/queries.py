@@ -144,14 +144,16 @@ def report_losses_collection(spark: SparkSession, data_dir: str,
 
 # ------------------------------------------------------------ audits
 def _audit_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return _mart(spark, data_dir).mart_tables()
+    return batch.with_stored_tables(_mart(spark, data_dir), fresh_dir(spark, "audited_tables")).mart_tables()
 
 
 def audit_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that more than one row of a mart table has."""
     return audits.audit_unique(_audit_tables(spark, data_dir), audits.VALIDATED_MIRRORS)
 
 
 def audit_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs in the columns that the mart tables require."""
     return audits.audit_not_null(_audit_tables(spark, data_dir), audits.VALIDATED_MIRRORS)
 
 
@@ -161,7 +163,7 @@ def audit_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.audit_foreign_key(_audit_tables(spark, data_dir), audits.VALIDATED_MIRRORS)
+    return audits.audit_foreign_key(_mart(spark, data_dir).mart_tables(), audits.VALIDATED_MIRRORS)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridmart import queries
 from gridmart.operators import reports
+from gridmart.plans import batch
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -52,12 +53,30 @@ def test_company_filter_reaches_the_scan(spark, sf0001):
     assert "EqualTo(company,Ashcombe Vale Power)" in plan
 
 
-@pytest.mark.parametrize("name, scans", [
-    ("kpi_monthly_company", 1), ("company_benchmark", 1), ("report_company_kpis", 1),
-    ("audit_unique", 2),  # one for the reports' own keys, one for all tables built from them
-])
-def test_outage_reports_are_not_scanned_again(spark, sf0001, name, scans):
-    df = getattr(queries, name)(spark, sf0001)
+def scans(df, feed) -> int:
+    """How often the plan that ran reads a feed."""
     df.collect()
     ran = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert len([line for line in ran.splitlines() if "oms_reports.parquet" in line]) == scans
+    return len([line for line in ran.splitlines() if f"{feed}.parquet" in line])
+
+
+@pytest.mark.parametrize("name", ["kpi_monthly_company", "company_benchmark", "report_company_kpis"])
+def test_outage_reports_are_not_scanned_again(spark, sf0001, name):
+    assert scans(getattr(queries, name)(spark, sf0001), "oms_reports") == 1
+
+
+@pytest.mark.parametrize("name", ["audit_unique", "audit_not_null"])
+def test_audits_scan_each_feed_twice_at_most(spark, sf0001, monkeypatch, name):
+    """Once for the feed's own rows, and once for all tables built from it."""
+    feeds = ("energy_balance", "billing_collection", "meter_quality", "scada_events", "oms_reports")
+    built, write = [], batch.write_tables
+
+    def counted(spark, tables, out):
+        built.extend(tables.values())
+        return write(spark, tables, out)
+
+    monkeypatch.setattr(batch, "write_tables", counted)
+    audit = getattr(queries, name)(spark, sf0001)
+    for feed in feeds:
+        assert scans(audit, feed) == 1
+        assert sum(scans(table, feed) for table in built) == 1
