@@ -5,6 +5,9 @@ most variance. A tile of pairs adds up products dimension by dimension, the lead
 ones first; what the rest can still add is at most the product of the two suffix
 lengths. Pairs that cannot reach the threshold any more drop out, and the few that
 stay get their exact cosine in double precision.
+
+Which vectors meet in a tile at all depends on the component in which they differ most:
+the line along it is cut into slices, and slices too far apart never meet.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.llm.components import connected_components, written
@@ -28,6 +31,10 @@ STEPS = (8, 16, 32)
 #: Vectors that the principal components are taken from; they steer speed, not results.
 BASIS_SAMPLE = 5000
 _SLACK = 1e-9
+#: Slices are never narrower, so that there are at most 40 of them.
+LEAST_WIDTH = 0.05
+#: A block's number is that of its slice times this, plus its place in the slice.
+_SLICE = 1 << 40
 
 
 def principal_axes(vectors: np.ndarray) -> np.ndarray:
@@ -58,17 +65,50 @@ def close_in_tile(left: np.ndarray, right: np.ndarray, axes: np.ndarray, thresho
         yield low + i[exact >= threshold], j[exact >= threshold]
 
 
+def place_on(axis: np.ndarray) -> Column:
+    """Place of the vector ``v``, scaled to length 1, along an axis; 0 if it has another length than the axis."""
+    parts = F.zip_with("v", F.array(*(F.lit(float(x)) for x in axis)), lambda x, y: F.struct(x * y, x * x))
+    sums = F.aggregate(parts, F.struct(F.lit(0.0).alias("dot"), F.lit(0.0).alias("square")),
+                       lambda s, p: F.struct((s["dot"] + p["col1"]).alias("dot"), (s["square"] + p["col2"]).alias("square")),
+                       lambda s: s["dot"] / F.sqrt(s["square"]))
+    return F.when(F.size("v") == len(axis), sums).otherwise(0.0)
+
+
+def deal(vectors: DataFrame, place: Column, reach: float, tile: int = TILE) -> DataFrame:
+    """Each vector once for each tile it belongs to, a pair of blocks ``low`` and ``high``, with its own ``block``.
+
+    Places run from -1 to 1, and vectors further apart than ``reach`` need not meet. A
+    label's vectors are parted into slices by place, and a crowded slice into blocks of about
+    ``tile`` vectors by a hash. A vector meets the blocks of all slices within its reach. So
+    a frequent label, or many copies of one vector, spread over many tasks.
+    """
+    width = max(reach / 2, LEAST_WIDTH)
+    placed = vectors.withColumn("size", F.size("v")).withColumn("place", place)
+    placed = placed.withColumn("slice", F.floor((F.col("place") + 1) / width))
+    slices = (placed.groupBy("label", "size", "slice").agg(F.ceil(F.count("*") / tile).alias("blocks"))
+              .groupBy("label", "size").agg(F.map_from_entries(F.collect_list(F.struct("slice", "blocks"))).alias("slices")))
+    first, last = (F.floor((F.col("place") + 1 + d * (reach + _SLACK)) / width) for d in (-1, 1))
+    near = F.filter(F.map_keys("slices"), lambda s: s.between(first, last))
+    blocks = F.flatten(F.transform(near, lambda s: F.transform(
+        F.sequence(F.lit(0).cast("long"), F.element_at("slices", s) - 1), lambda part: s * _SLICE + part)))
+    own = F.col("slice") * _SLICE + F.pmod(F.xxhash64("id"), F.element_at("slices", F.col("slice")))
+    return (placed.join(slices, ["label", "size"]).select("id", "v", "label", "size", own.alias("block"),
+                                                          F.explode(blocks).alias("other"))
+            .select("id", "v", "label", "size", "block", F.least("block", "other").alias("low"),
+                    F.greatest("block", "other").alias("high")))
+
+
 def cosine_links(vectors: DataFrame, threshold: float, tile: int = TILE) -> DataFrame:
     """``id``, ``n`` links found in one tile, and ``to``, the smallest id that these links connect it with.
 
-    ``vectors`` has ``id``, ``label`` and ``v``, an array of doubles. A label's vectors are
-    dealt into blocks by a hash, and each pair of blocks is a tile of its own, so that a
-    frequent label spreads over many tasks.
+    ``vectors`` has ``id``, ``label`` and ``v``, an array of doubles. Each pair of blocks that
+    can hold links is a tile of its own.
     """
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(BASIS_SAMPLE).select("v").collect()
-    size = len(sample[0]["v"]) if sample else 0
-    sampled = np.array([r["v"] for r in sample if len(r["v"]) == size], float).reshape(-1, size)
-    axes = principal_axes(sampled / np.linalg.norm(sampled, axis=1, keepdims=True)) if size else np.zeros((0, 0))
+    sample = [r["v"] for r in vectors.orderBy(F.xxhash64("id"), "id").limit(BASIS_SAMPLE).select("v").collect()]
+    sampled = np.array([v for v in sample if len(v) == len(sample[0])] or [[1.0]], float)
+    sampled /= np.linalg.norm(sampled, axis=1, keepdims=True)
+    axes = principal_axes(sampled)
+    widest = axes[:, np.argmax((sampled @ axes).std(0))]
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id", ignore_index=True)
@@ -87,12 +127,9 @@ def cosine_links(vectors: DataFrame, threshold: float, tile: int = TILE) -> Data
         found = links > 0
         return pd.DataFrame({"id": ids[found], "n": links[found], "to": ids[root[found]]})
 
-    counts = vectors.groupBy("label", F.size("v").alias("size")).agg(F.ceil(F.count("*") / tile).alias("blocks"))
-    dealt = (vectors.withColumn("size", F.size("v")).join(counts, ["label", "size"])
-             .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
-    keys = ["label", "size", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-    return (dealt.select("id", "v", "block", *keys).groupBy("label", "size", "low", "high")
+    # Vectors of length 1 with this cosine are so far apart, and no further along any axis.
+    reach = float(np.sqrt(max(0.0, 2 - 2 * threshold)))
+    return (deal(vectors, place_on(widest), reach, tile).groupBy("label", "size", "low", "high")
             .applyInPandas(compare, "id long, n long, to long"))
 
 

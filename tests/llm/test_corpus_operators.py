@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import struct
 
 import numpy as np
 import pytest
@@ -107,6 +108,33 @@ def test_vector_links_equal_all_pairs(spark, tile):
     assert {r["id"]: r["n"] for r in found} == {i: int(n) for i, n in enumerate(close.sum(1)) if n}
 
 
+def test_vectors_meet_only_within_reach(spark):
+    rng = np.random.default_rng(3)
+    v = np.c_[np.linspace(-1, 1, 60), rng.normal(scale=0.3, size=(60, 3))]
+    unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, 1, x.tolist()) for i, x in enumerate(v)], "id long, label int, v array<double>")
+    place = embedding_dedup.place_on(np.array([1.0, 0, 0, 0]))
+    tiles = {}
+    for r in embedding_dedup.deal(table, place, 0.3, tile=5).collect():
+        tiles.setdefault((r["low"], r["high"]), []).append((r["id"], r["block"]))
+    met = [(a, b) for (low, high), rows in tiles.items() for a, x in rows for b, y in rows
+           if (x, y) == (low, high) and (low < high or a < b)]
+    apart = np.abs(unit[:, None, 0] - unit[None, :, 0])
+    pairs = {(min(p), max(p)) for p in met}
+    assert len(pairs) == len(met)  # no pair is compared twice
+    assert pairs >= {(i, j) for i in range(60) for j in range(i + 1, 60) if apart[i, j] <= 0.3}
+    assert max(apart[i, j] for i, j in pairs) <= 0.3 + 0.15 + 1e-6
+
+
+def test_links_of_equal_vectors_and_empty_tables(spark):
+    schema = "vec_id long, embedding array<double>, label int, block string, place int"
+    table = spark.createDataFrame([(i, [3.0, 4.0], 1, "clash", i) for i in range(20)], schema)
+    for threshold in (0.93, 1 - 1e-12):
+        got = embedding_dedup.near_duplicate_vectors(table, threshold).collect()
+        assert {(r["n_links"], r["component"]) for r in got} == {(19, 0)} and len(got) == 20
+    assert embedding_dedup.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     rows = [(1, [1.0, 0.0], 1), (2, [2.0, 0.01], 1), (3, None, 1), (4, [0.0, 0.0], 1), (5, [float("nan"), 1.0], 1),
             (6, [1.0, None], 1), (7, [1.0, 0.0], None), (8, [1.0, 0.0, 0.0], 1), (9, [], 1), (10, [1.0, 0.0], 2)]
@@ -148,6 +176,22 @@ def test_every_shared_line_goes(spark):
     assert got[20] == ("", 1) and got[21] == (None, 0) and got[22] == ("", 0) and got[23] == ("Shared line\n", 0)
 
 
+def test_line_removal_equals_plain_counts(spark):
+    rng = np.random.default_rng(11)
+    rows = [(i, "\n".join(f"line {n}" if n % 9 else " " for n in rng.zipf(1.3, rng.integers(1, 8)) % 60), "en",
+             f"site{rng.integers(12)}", 1) for i in range(300)]
+    sites = {}
+    for _, text, _, site, _ in rows:
+        for line in text.split("\n"):
+            sites.setdefault(line, set()).add(site)
+    got = {r["row"]["doc_id"]: r for r in line_dedup.remove_boilerplate(spark.createDataFrame(rows, DOCS), 5).collect()}
+    for key, text, *_ in rows:
+        kept = [x for x in text.split("\n") if not x.strip() or len(sites[x]) < 5]
+        expected = "\n".join(kept) if any(map(str.strip, kept)) else text
+        assert got[key]["clean"] == expected
+        assert got[key]["n_removed"] == text.count("\n") - expected.count("\n")
+
+
 def test_exact_site_counts_decide_at_the_threshold(spark):
     rows = [(n, site) for n in range(1, 20) for site in range(n)] * 3
     lines = spark.createDataFrame(rows, "line long, n long").select("line", F.col("n").cast("string").alias("site"))
@@ -182,6 +226,26 @@ def test_mix_meets_targets_and_repeats_itself(spark):
         assert abs(sum(r["size"] * r["copies"] for r in own) / own[0]["target"] - 1) < 0.05
 
 
+def test_copies_equal_plain_draws(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, "word " * int(rng.integers(1, 60)), "en", f"s{i % 4}", 1) for i in range(200)]
+    mixed = mixing.mix(spark.createDataFrame(rows, DOCS)).select("row.doc_id", "row.source", "size", "source_size",
+                                                                "target", "copies").collect()
+
+    def drawn(row, seed: int) -> int:
+        start = xxhash.xxh64_intdigest(struct.pack("<i", seed), 42)
+        draw = (xxhash.xxh64_intdigest(struct.pack("<q", row["doc_id"]), start) % 2**53) / 2**53
+        rate = row["target"] / row["source_size"]
+        return int(rate) + (draw < rate - int(rate))
+
+    for source in {r["source"] for r in mixed}:
+        own = [r for r in mixed if r["source"] == source]
+        assert all(r["size"] == len(rows[r["doc_id"]][1].split()) for r in own)
+        plans = [[drawn(r, seed) for r in own] for seed in range(mixing.SEEDS)]
+        best = min(plans, key=lambda plan: abs(sum(n * r["size"] for n, r in zip(plan, own)) - own[0]["target"]))
+        assert [r["copies"] for r in own] == best
+
+
 def test_one_row_of_each_group_is_kept_whatever_the_ids(spark):
     texts = {c: " ".join(f"{c}{i}" for i in range(200)) for c in "abcdef"}
     rows = [(None, "a"), (None, "b"), (None, "b"), (7, "c"), (7, "c"), (7, "d"), (5, "e"), (3, "e"), (None, "e"), (9, "f")]

@@ -5,10 +5,12 @@ All texts, credentials among them, are made up for these tests.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -194,3 +196,25 @@ def test_codewords_differ_in_several_bits(n):
     codes = language_id.codewords(n)
     apart = [(a != b).sum() for i, a in enumerate(codes) for b in codes[:i]]
     assert min(apart) >= max(1, codes.shape[1] // 4)
+
+
+def test_language_equals_plain_decoding(spark):
+    rng = np.random.default_rng(4)
+    names, words = ["de", "en", "fr", "nl"], language_id.codewords(4)
+    codes = language_id.LanguageCodes(names, words, rng.normal(size=(language_id.BUCKETS, words.shape[1])).astype(np.float32),
+                                      rng.dirichlet(np.ones(words.shape[1])))
+    texts = ["".join(rng.choice(list("abcdeäß xyz"), rng.integers(1, 90))) + "q" for _ in range(60)]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = [r[0] for r in table.select(language_id.language(F.col("text"), codes)).collect()]
+    for text, found in zip(texts, got):
+        raw, counts = text.encode(), Counter()
+        for n in (1, 2, 3):
+            for i in range(len(raw) - n + 1):
+                counts[(int.from_bytes(raw[i:i + n], "big") + n) * 2654435761 % 2**32 >> 20] += 1
+        length = math.sqrt(sum(counts.values()))
+        bits = sum(math.sqrt(c) / max(1, length) * codes.weights[g].astype(float) for g, c in counts.items())
+        losses = [sum(w * math.log1p(math.exp(-b * bit)) for w, b, bit in zip(codes.trust, bits, word)) for word in words]
+        assert found["lang_pred"] == names[int(np.argmin(losses))]
+        score = 1 / sum(math.exp(8 * (min(losses) - x)) for x in losses)
+        assert found["score"] == pytest.approx(score, abs=1e-4)
+        assert found["ambiguous"] == (found["score"] < language_id.AMBIGUOUS_BELOW)
