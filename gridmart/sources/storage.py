@@ -65,8 +65,16 @@ def write_by_month(events: DataFrame, path: str) -> None:
     events.hint("rebalance", "month").write.partitionBy("month").parquet(path)
 
 
+#: Leading digits of a version, a time in nanoseconds, that stay the same for about a day.
+_DAY_DIGITS = 6
+
+
 class VersionedFolder:
-    """A folder holding numbered versions of a set of tables."""
+    """A folder holding numbered versions of a set of tables.
+
+    Commit markers lie in one folder for about each day, so that finding the newest
+    version lists one day's markers, however many versions a stream has published.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -82,14 +90,18 @@ class VersionedFolder:
         return base if table is None else f"{base}/{table}"
 
     def commit(self, version: str) -> None:
-        touch(self.spark, f"{self.root}/_commits/{version}")
+        touch(self.spark, f"{self.root}/_commits/{version[:_DAY_DIGITS]}/{version}")
+
+    def _days(self) -> list[str]:
+        return [f"{self.root}/_commits/{day}" for day in list_names(self.spark, f"{self.root}/_commits")]
 
     def committed(self) -> list[str]:
-        return list_names(self.spark, f"{self.root}/_commits")
+        """All published versions, oldest first."""
+        return [version for day in self._days() for version in list_names(self.spark, day)]
 
     def current(self) -> str | None:
-        versions = self.committed()
-        return versions[-1] if versions else None
+        """The newest published version. A day whose first marker was never finished is passed over."""
+        return next((versions[-1] for day in reversed(self._days()) if (versions := list_names(self.spark, day))), None)
 
     def current_path(self, table: str | None = None) -> str:
         """Folder of the newest committed version, or of one of its tables."""

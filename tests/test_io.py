@@ -81,6 +81,19 @@ def test_csv_export_reads_every_row_back_and_keeps_earlier_exports(spark):
     assert read_csv(spark, store.current_path("odd"), df.schema).count() == len(rows)
 
 
+def test_newest_version_is_found_among_many_days(spark, tmp_path):
+    store = VersionedFolder(spark, str(tmp_path))
+    assert store.current() is None and store.committed() == []
+    day = 86_400 * 10**9
+    versions = [f"{20_000 * day + i * day // 3:020d}-{i:08x}" for i in range(12)]
+    for version in reversed(versions):
+        store.commit(version)
+    assert store.committed() == versions and store.current() == versions[-1]
+    assert store.latest_before(versions[5]) == versions[4]
+    (tmp_path / "_commits" / "999999").mkdir()  # made up: a run stopped before it wrote its marker
+    assert store.current() == versions[-1]
+
+
 def test_append_binds_by_name_and_rejects_whole_batches(spark, sf0001):
     schema = conformed(OMS_REPORTS)
     path = tempfile.mkdtemp(prefix="gridmart-append-") + "/table"

@@ -14,7 +14,7 @@ from gridmart.plans.reporting import all_reports
 from gridmart.schemas import OMS_REPORTS_VALIDATED
 from gridmart.session import fresh_dir
 from gridmart.sources.event_store import EventStore
-from gridmart.sources.storage import touch
+from gridmart.sources.storage import VersionedFolder
 from tests.builders import feeds
 
 
@@ -58,7 +58,7 @@ def test_a_load_without_its_commit_is_not_seen(spark):
     rows = KpiMart(feeds(spark, oms_reports=[report(1)])).oms_validated
     rows.write.partitionBy("month").parquet(f"{store.root}/loads/2025-01/versions/stopped")
     assert ids(store) == []
-    touch(spark, f"{store.root}/loads/2025-01/_commits/stopped")
+    VersionedFolder(spark, f"{store.root}/loads/2025-01").commit("stopped")
     assert ids(store) == ["o1"]
 
 
