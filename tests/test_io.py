@@ -81,6 +81,15 @@ def test_csv_export_reads_every_row_back_and_keeps_earlier_exports(spark):
     assert read_csv(spark, store.current_path("odd"), df.schema).count() == len(rows)
 
 
+def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path):
+    df = spark.range(0, 600_000, 1, 1)  # written by one task
+    write_csv(df, f"{tmp_path}/out")
+    back = read_csv(spark, f"{tmp_path}/out", df.schema)
+    rows = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert sum(rows) == 600_000 and max(rows) <= 250_000
+    assert back.distinct().count() == 600_000
+
+
 def test_newest_version_is_found_among_many_days(spark, tmp_path):
     store = VersionedFolder(spark, str(tmp_path))
     assert store.current() is None and store.committed() == []
